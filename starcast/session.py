@@ -31,6 +31,10 @@ def build_session(master: str = "local[*]", app_name: str = "starcast",
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
+    if master.startswith("local"):
+        # One process holds every cached block: waiting for a "better"
+        # locality level only delays the many short jobs of tree learning.
+        conf["spark.locality.wait"] = "0s"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

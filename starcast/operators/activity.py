@@ -28,15 +28,16 @@ def photos_per_business(photos: DataFrame) -> DataFrame:
     return photos.groupBy("business_id").agg(F.count_distinct("photo_id").alias("b_photo"))
 
 
-def distinct_reviews(reviews: DataFrame) -> DataFrame:
+def distinct_reviews(reviews: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """One row per review_id (redelivered copies are identical rows).
 
-    A shuffle on review_id spreads a hot business over all partitions; the
-    per-entity aggregates that follow only shuffle partial sums.
+    Deduplicating the projected rows is a hash aggregate with map-side
+    combine; its shuffle is keyed by the whole row, so a hot business is
+    spread over all partitions, and the per-entity aggregates that follow
+    only shuffle partial sums.
     """
-    cols = ["review_id", "user_id", "business_id", *VOTES]
-    return (reviews.select(*cols).groupBy("review_id")
-            .agg(*[F.first(c, ignorenulls=False).alias(c) for c in cols[1:]]))
+    cols = cols or ["review_id", "user_id", "business_id", *VOTES]
+    return reviews.select(*cols).distinct()
 
 
 def review_votes(reviews_once: DataFrame, key: str, prefix: str) -> DataFrame:

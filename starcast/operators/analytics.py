@@ -22,8 +22,7 @@ def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_star_quantiles(reviews: DataFrame, accuracy: int = 10000) -> DataFrame:
-    once = (reviews.select("review_id", "business_id", "stars").groupBy("review_id")
-            .agg(F.first("business_id").alias("business_id"), F.first("stars").alias("stars")))
+    once = distinct_reviews(reviews, ["review_id", "business_id", "stars"])
     q = F.percentile_approx("stars", [0.5, 0.9], accuracy)
     return (once.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("business_id", "n", F.col("_q")[0].alias("q50"), F.col("_q")[1].alias("q90")))

@@ -33,10 +33,8 @@ def late_flags(reviews: DataFrame, allowance_hours: float = 72.0,
     """Distinct reviews with ``watermark`` and ``late``."""
     spark = reviews.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    once = (reviews.select("review_id", "business_id", "date", "loaded_at")
-            .groupBy("review_id")
-            .agg(F.first("business_id").alias("business_id"), F.first("date").alias("date"),
-                 F.first("loaded_at").alias("loaded_at")))
+    # Redelivered reviews are identical rows: keep one of each.
+    once = reviews.select("review_id", "business_id", "date", "loaded_at").distinct()
     ranged = materialize(once.repartitionByRange(n, "loaded_at")
                          .withColumn("_pid", F.spark_partition_id()))
     # One row per partition: the largest date of every earlier partition.

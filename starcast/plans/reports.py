@@ -474,3 +474,27 @@ def parse_pair_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "annotations")]
+
+
+# ------------------------------------------------------- item similarity
+
+BUSINESS_PAIR_SIMILARITY_SQL = """
+WITH latest AS (
+  SELECT user_id, business_id, arg_max(stars, line_no) AS stars FROM ratings
+  GROUP BY user_id, business_id),
+p AS (
+  SELECT a.business_id AS b1, b.business_id AS b2, count(*) AS n,
+         sum(a.stars) AS sx, sum(b.stars) AS sy, sum(a.stars * a.stars) AS sxx,
+         sum(b.stars * b.stars) AS syy, sum(a.stars * b.stars) AS sxy
+  FROM latest a JOIN latest b ON a.user_id = b.user_id AND a.business_id < b.business_id
+  GROUP BY a.business_id, b.business_id)
+SELECT b1, b2, n AS n_common,
+       (n * sxy - sx * sy) / sqrt((n * sxx - sx * sx) * (n * syy - sy * sy)) AS similarity
+FROM p WHERE n >= 3 AND (n * sxx - sx * sx) * (n * syy - sy * sy) > 0
+"""
+
+
+def business_pair_similarity(spark: SparkSession, base_dir: str,
+                             min_common: int = 3) -> DataFrame:
+    from starcast.operators.similarity import business_pair_similarity as _similarity
+    return _similarity(Tables(spark, base_dir).ratings, min_common)

@@ -48,6 +48,8 @@ CASES = [
     ("daily_review_counts_watermarked", review_counts.daily_review_counts_watermarked,
      review_counts.DAILY_REVIEW_COUNTS_WATERMARKED_SQL),
     ("ingest_rating_drops_job", jobs.ingest_rating_drops_job, jobs.INGEST_RATING_DROPS_JOB_SQL),
+    ("business_pair_similarity", reports.business_pair_similarity,
+     reports.BUSINESS_PAIR_SIMILARITY_SQL),
 ]
 
 

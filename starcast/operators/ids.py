@@ -54,18 +54,18 @@ def id_universe(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def dense_codes(keys: DataFrame, group: str, value: str, code: str = "code",
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Number the distinct ``value`` of each ``group`` from 0 in ascending order.
 
-    ``keys`` must already be distinct on (group, value). The range-partitioned,
-    sorted copy is checkpointed so that sampled range boundaries and row
-    positions are computed once.
+    ``keys`` must already be distinct on (group, value); ``carry`` columns ride
+    along unchanged. The range-partitioned, sorted copy is checkpointed so
+    that sampled range boundaries and row positions are computed once.
     """
     spark = keys.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (keys.repartitionByRange(n, group, value)
               .sortWithinPartitions(group, value)
-              .select(group, value, F.spark_partition_id().alias("_pid"),
+              .select(group, value, *carry, F.spark_partition_id().alias("_pid"),
                       F.monotonically_increasing_id().alias("_pos")))
     ranged = materialize(ranged)
     # One row per (partition, group): bounded by the partition count.
@@ -75,7 +75,7 @@ def dense_codes(keys: DataFrame, group: str, value: str, code: str = "code",
     offsets = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     return (ranged.join(F.broadcast(offsets.select("_pid", group, "_offset", "_first")),
                         ["_pid", group])
-            .select(group, value, (F.col("_offset") + F.col("_pos") - F.col("_first"))
+            .select(group, value, *carry, (F.col("_offset") + F.col("_pos") - F.col("_first"))
                     .cast("long").alias(code)))
 
 

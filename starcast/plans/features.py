@@ -9,13 +9,13 @@ and lets training and scoring reuse one build.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast.operators import features as feat
 from starcast.operators import latest as latest_ops
 from starcast.operators.model import assemble_features as _assemble
 from starcast.session import work_dir
-from starcast.sources.tables import Tables
-from pyspark.sql import functions as F
+from starcast.sources.tables import as_tables
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -27,7 +27,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def persisted_feature_tables(spark: SparkSession, base_dir: str, out_dir: str,
                              k: int = 8) -> feat.FeatureTables:
     """Build codes and both feature tables from ``base_dir`` and write them to ``out_dir``."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     built = feat.build_feature_tables(t.ratings, t.pairs, t.businesses, t.users, t.checkins,
                                       t.tips, t.photos, t.reviews, k=k)
     return feat.FeatureTables(codes=write_table(built.codes, f"{out_dir}/codes"),
@@ -37,29 +37,29 @@ def persisted_feature_tables(spark: SparkSession, base_dir: str, out_dir: str,
 
 
 def business_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     table = feat.business_features(t.businesses, t.checkins, t.tips, t.photos, t.reviews)
     return write_table(table, f"{work_dir(spark, 'business-features')}/business_features")
 
 
 def user_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     table = feat.user_features(t.users, t.tips, t.reviews)
     return write_table(table, f"{work_dir(spark, 'user-features')}/user_features")
 
 
 def training_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     feats = persisted_feature_tables(spark, base_dir, work_dir(spark, "features"))
-    return feat.training_matrix(Tables(spark, base_dir).ratings, feats)
+    return feat.training_matrix(as_tables(spark, base_dir).ratings, feats)
 
 
 def scoring_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     feats = persisted_feature_tables(spark, base_dir, work_dir(spark, "features"))
-    return feat.scoring_matrix(Tables(spark, base_dir).pairs, feats)
+    return feat.scoring_matrix(as_tables(spark, base_dir).pairs, feats)
 
 
 def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     feats = persisted_feature_tables(spark, base_dir, work_dir(spark, "features"))
     return (_assemble(feat.training_matrix(t.ratings, feats), "train", "star")
             .unionByName(_assemble(feat.scoring_matrix(t.pairs, feats), "score")))
@@ -70,7 +70,7 @@ _SNAPSHOT_KEYS = {"businesses": "business_id", "users": "user_id", "checkins": "
 
 def latest_profile_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one deduplicated snapshot per profile table; report the winning line per id."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     out_dir = work_dir(spark, "latest-records")
     out = None
     for name, key in _SNAPSHOT_KEYS.items():

@@ -27,7 +27,7 @@ from starcast.plans.features import persisted_feature_tables, write_table
 from starcast.session import work_dir
 from starcast.sources.predictions_csv import (read_predictions_by_header,
                                               write_predictions_csv)
-from starcast.sources.tables import Tables
+from starcast.sources.tables import as_tables
 
 log = logging.getLogger("starcast.jobs")
 
@@ -63,7 +63,7 @@ def run_prediction(spark: SparkSession, base_dir: str, out_dir: str,
                    params: mdl.BoosterParams | None = None) -> PredictionRun:
     """Fit on all ratings, score all pairs, write and report. Outputs go to ``out_dir``."""
     params = params or mdl.BoosterParams()
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     feats = persisted_feature_tables(spark, base_dir, out_dir)
     model = mdl.fit_rating_model(feat.training_matrix(t.ratings, feats), params)
     scored = mdl.score(model, feat.scoring_matrix(t.pairs, feats))
@@ -85,7 +85,7 @@ def train_model(spark: SparkSession, base_dir: str, model_dir: str,
     Returns one row (n_rows, train_rmse, baseline_rmse).
     """
     params = params or mdl.BoosterParams()
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     feats = persisted_feature_tables(spark, base_dir, f"{model_dir}/features")
     train = feat.training_matrix(t.ratings, feats)
     model = mdl.fit_rating_model(train, params)
@@ -109,7 +109,7 @@ def score_with_saved_model(spark: SparkSession, base_dir: str, model_dir: str,
     the saved codes get a null code, which the saved fills replace.
     """
     model, codes, _ = mdl.load_model(spark, model_dir)
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     feats = feat.FeatureTables(
         codes=codes,
         users=write_table(feat.user_features(t.users, t.tips, t.reviews),
@@ -125,7 +125,7 @@ def score_with_saved_model(spark: SparkSession, base_dir: str, model_dir: str,
 
 def train_rating_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """(line_no, fitted): the fitted model's unclamped scores on every rating."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     feats = persisted_feature_tables(spark, base_dir, work_dir(spark, "features"))
     train = feat.training_matrix(t.ratings, feats)
     model = mdl.fit_rating_model(train)
@@ -134,7 +134,7 @@ def train_rating_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def predict_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """(line_no, user_id, business_id, score): raw scores for every pair."""
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     feats = persisted_feature_tables(spark, base_dir, work_dir(spark, "features"))
     model = mdl.fit_rating_model(feat.training_matrix(t.ratings, feats))
     return mdl.score(model, feat.scoring_matrix(t.pairs, feats))
@@ -156,7 +156,7 @@ def ingest_drops(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
     and read back.
     """
     from starcast.operators.upsert import apply_drops, current_ratings
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     apply_drops(t.rating_drops, store)
     snapshot = f"{store}/ratings/snapshot-{uuid.uuid4().hex[:12]}"
     return write_table(current_ratings(t.ratings, store), snapshot)
@@ -216,7 +216,7 @@ def search_booster_params(spark: SparkSession, base_dir: str, out_dir: str,
     from dataclasses import asdict
 
     grid = grid or DEFAULT_GRID
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     feats = persisted_feature_tables(spark, base_dir, out_dir)
     train = feat.training_matrix(t.ratings, feats)
     scoring = feat.scoring_matrix(t.pairs, feats)

@@ -41,3 +41,8 @@ class Tables:
         if name not in TABLES:
             raise AttributeError(name)
         return load(self.spark, self.base_dir, name, self.fmt)
+
+
+def as_tables(spark: SparkSession, source) -> "Tables":
+    """``source`` as a tables object: a folder path, or anything with table attributes."""
+    return Tables(spark, source) if isinstance(source, str) else source

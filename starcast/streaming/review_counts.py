@@ -12,10 +12,16 @@ without a global single-partition window: rows are range-partitioned by
 ``loaded_at``, each partition's maximum feeds a prefix over the (few)
 partitions, and a window inside each partition handles the rest.
 
-``daily_review_counts_stream`` is the Structured Streaming form: Spark's
-own event-time watermark over micro-batches, a one-day tumbling window,
-append output once the watermark passes a window's end, and the rows
-dropped as too late counted in the query progress.
+``start_exact_daily_counts_stream`` runs the same definition as a stream of
+review files: the largest date seen so far is the only state carried
+between micro-batches, counts are appended per batch under a commit
+protocol, and a day is closed (its ``n`` emitted) once the watermark passes
+its end.
+
+``daily_review_counts_stream`` is Spark's built-in form: the event-time
+watermark advances per micro-batch rather than per row, a one-day tumbling
+window is emitted in append mode once the watermark passes its end, and the
+rows dropped as too late are counted in the query progress.
 """
 
 from __future__ import annotations
@@ -29,14 +35,23 @@ from starcast.sources.tables import Tables
 
 
 def late_flags(reviews: DataFrame, allowance_hours: float = 72.0,
-               num_partitions: int | None = None) -> DataFrame:
-    """Distinct reviews with ``watermark`` and ``late``."""
+               num_partitions: int | None = None, prior_max=None,
+               checkpoint: bool = True) -> DataFrame:
+    """Distinct reviews with ``watermark`` and ``late``.
+
+    ``prior_max`` is the largest date of reviews loaded before all of these
+    (the state a stream carries from earlier micro-batches), or None. The
+    range-partitioned copy is checkpointed; a micro-batch, whose input is
+    one fixed file, only caches it (range sampling is seeded, so a recompute
+    draws the same boundaries).
+    """
     spark = reviews.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Redelivered reviews are identical rows: keep one of each.
     once = reviews.select("review_id", "business_id", "date", "loaded_at").distinct()
-    ranged = materialize(once.repartitionByRange(n, "loaded_at")
-                         .withColumn("_pid", F.spark_partition_id()))
+    ranged = (once.repartitionByRange(n, "loaded_at")
+              .withColumn("_pid", F.spark_partition_id()))
+    ranged = materialize(ranged) if checkpoint else ranged.persist()
     # One row per partition: the largest date of every earlier partition.
     part_max = ranged.groupBy("_pid").agg(F.max("date").alias("_pmax"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -45,9 +60,10 @@ def late_flags(reviews: DataFrame, allowance_hours: float = 72.0,
     inside = (Window.partitionBy("_pid").orderBy(order)
               .rangeBetween(Window.unboundedPreceding, -1))
     allowance = F.expr(f"INTERVAL {int(round(allowance_hours * 3600))} SECONDS")
+    prior = F.lit(prior_max).cast("timestamp")
     flagged = (ranged.join(F.broadcast(prefix), "_pid", "left")
                .withColumn("_within", F.max("date").over(inside))
-               .withColumn("watermark", F.greatest("_before", "_within") - allowance))
+               .withColumn("watermark", F.greatest(prior, "_before", "_within") - allowance))
     return (flagged.withColumn("late", F.coalesce(F.col("date") < F.col("watermark"),
                                                   F.lit(False)))
             .drop("_pid", "_before", "_within"))
@@ -101,3 +117,93 @@ def daily_review_counts_stream(spark: SparkSession, landing_dir: str, checkpoint
               .select("business_id", F.to_date(F.col("w.start")).alias("day"), "n"))
     return (counts.writeStream.outputMode("append").format("memory").queryName(query_name)
             .option("checkpointLocation", checkpoint).start())
+
+
+_COMMITS = "batch_id bigint, attempt string, max_date timestamp"
+
+
+def _committed(spark: SparkSession, store: str) -> DataFrame:
+    from starcast.operators.upsert import path_exists
+    path = f"{store}/commits"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], _COMMITS)
+    return spark.read.schema(_COMMITS).parquet(path)
+
+
+def exact_counts(spark: SparkSession, store: str) -> DataFrame:
+    """(business_id, day, n, n_late) summed over the committed micro-batches."""
+    commits = _committed(spark, store).select("batch_id", "attempt")
+    counts = spark.read.parquet(f"{store}/counts").join(commits, ["batch_id", "attempt"],
+                                                        "left_semi")
+    return (counts.groupBy("business_id", "day")
+            .agg(F.sum("n").cast("long").alias("n"), F.sum("n_late").cast("long")
+                 .alias("n_late")))
+
+
+def start_exact_daily_counts_stream(spark: SparkSession, landing_dir: str, store: str,
+                                    checkpoint: str, allowance_hours: float = 72.0,
+                                    files_per_trigger: int = 1, available_now: bool = True):
+    """Daily counts with the per-row watermark, as a stream of review files.
+
+    Each landing file must cover a ``loaded_at`` range after those of the
+    files before it (files arrive in load order). The only state carried
+    between micro-batches is the largest ``date`` seen so far, kept in the
+    commit records; inside a batch the per-row watermark is the same
+    partitioned prefix maximum as in ``late_flags``. Each batch appends its
+    per-(business, day) counts under a fresh attempt id and then commits; a
+    replayed batch that already committed is skipped. Days whose end the
+    watermark has passed are appended to ``closed`` with their final ``n``
+    (later rows for them are all late and only raise ``n_late``).
+    """
+    stream = (spark.readStream.schema(REVIEWS).option("maxFilesPerTrigger", files_per_trigger)
+              .parquet(landing_dir))
+    allowance = F.expr(f"INTERVAL {int(round(allowance_hours * 3600))} SECONDS")
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        import datetime as _dt
+        import uuid as _uuid
+        commits = _committed(spark, store)
+        if commits.where(F.col("batch_id") == batch_id).count():
+            return
+        prior = commits.where(F.col("batch_id") < batch_id).agg(F.max("max_date")).first()[0]
+        df = df.select("review_id", "business_id", "date", "loaded_at").persist()
+        batch_max = df.agg(F.max("date")).first()[0]
+        flagged = late_flags(df, allowance_hours, prior_max=prior, checkpoint=False)
+        attempt = _uuid.uuid4().hex
+        (flagged.groupBy("business_id", F.to_date("date").alias("day"))
+         .agg(F.count(F.when(~F.col("late"), F.lit(1))).alias("n"),
+              F.count(F.when(F.col("late"), F.lit(1))).alias("n_late"))
+         .withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .withColumn("attempt", F.lit(attempt))
+         .write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{store}/counts"))
+        df.unpersist()
+        new_max = max([d for d in (prior, batch_max) if d is not None], default=None)
+        spark.createDataFrame([(batch_id, attempt, new_max)], _COMMITS) \
+            .write.mode("append").parquet(f"{store}/commits")
+        if new_max is None:
+            return
+        before = F.lit(prior).cast("timestamp") - allowance
+        now = F.lit(new_max).cast("timestamp") - allowance
+        day_end = F.to_timestamp(F.date_add("day", 1))
+        closing = exact_counts(spark, store).where(
+            (day_end <= now) & (F.lit(prior).isNull() | (day_end > before)))
+        (closing.select("business_id", "day", "n")
+         .withColumn("closed_by", F.lit(batch_id).cast("long"))
+         .withColumn("closed_at", F.lit(_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)))
+         .write.mode("append").parquet(f"{store}/closed"))
+
+    writer = (stream.writeStream.foreachBatch(batch)
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_exact_daily_counts_stream(spark: SparkSession, landing_dir: str, store: str,
+                                  checkpoint: str, allowance_hours: float = 72.0) -> DataFrame:
+    query = start_exact_daily_counts_stream(spark, landing_dir, store, checkpoint,
+                                            allowance_hours)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return exact_counts(spark, store)

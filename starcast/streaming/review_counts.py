@@ -41,9 +41,8 @@ def late_flags(reviews: DataFrame, allowance_hours: float = 72.0,
 
     ``prior_max`` is the largest date of reviews loaded before all of these
     (the state a stream carries from earlier micro-batches), or None. The
-    range-partitioned copy is checkpointed; a micro-batch, whose input is
-    one fixed file, only caches it (range sampling is seeded, so a recompute
-    draws the same boundaries).
+    range-partitioned copy is checkpointed unless ``checkpoint`` is False,
+    as in a micro-batch, whose input is one fixed cached file.
     """
     spark = reviews.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -51,7 +50,9 @@ def late_flags(reviews: DataFrame, allowance_hours: float = 72.0,
     once = reviews.select("review_id", "business_id", "date", "loaded_at").distinct()
     ranged = (once.repartitionByRange(n, "loaded_at")
               .withColumn("_pid", F.spark_partition_id()))
-    ranged = materialize(ranged) if checkpoint else ranged.persist()
+    # In a micro-batch both uses of ``ranged`` sit in one plan, which reuses
+    # the range exchange, so nothing needs caching.
+    ranged = materialize(ranged) if checkpoint else ranged
     # One row per partition: the largest date of every earlier partition.
     part_max = ranged.groupBy("_pid").agg(F.max("date").alias("_pmax"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

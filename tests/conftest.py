@@ -1,17 +1,12 @@
-"""Shared fixtures: one local Spark session, the table folders, SQL comparison."""
+"""Shared fixtures: one local Spark session and the table folders."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
-from pyspark.sql import DataFrame, SparkSession
-
-TABLES = ["ratings", "pairs", "businesses", "users", "checkins", "reviews", "tips", "photos",
-          "rating_drops"]
+from pyspark.sql import SparkSession
 
 
 @pytest.fixture(scope="session")
@@ -52,37 +47,3 @@ def odd(data_root) -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd tables next to the scale folders")
     return path
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return con
-
-
-def normalize(df: pd.DataFrame) -> pd.DataFrame:
-    out = df.copy()
-    for c in out.columns:
-        kind = out[c].dtype.kind
-        if kind == "f":
-            out[c] = out[c].astype(float).round(6)
-        elif kind in "iub":
-            out[c] = out[c].astype("int64")
-        else:
-            out[c] = out[c].astype(str)
-    return out.sort_values(list(out.columns)).reset_index(drop=True)
-
-
-def assert_matches_sql(result: DataFrame, sql: str, tables_dir: str) -> None:
-    got = result.toPandas()
-    expected = duck(tables_dir).execute(sql).df()
-    assert list(got.columns) == list(expected.columns)
-    for c in got.columns:
-        if got[c].dtype.kind in "fiub" and expected[c].dtype.kind in "fiub":
-            kind = "float" if "f" in (got[c].dtype.kind, expected[c].dtype.kind) else "int64"
-            got[c] = got[c].astype(kind)
-            expected[c] = expected[c].astype(kind)
-    g, e = normalize(got), normalize(expected)
-    assert len(g) == len(e)
-    pd.testing.assert_frame_equal(g, e, check_dtype=False)

@@ -7,6 +7,8 @@ out by hand from the definitions of each feature.
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starcast.operators import baskets, categories, evaluation, features, ids
@@ -166,3 +168,18 @@ def test_metrics_on_empty_input(spark):
     assert row["n"] == 0 and row["rmse"] is None
     hist = evaluation.error_histogram(empty).collect()
     assert [(r["bucket"], r["n"]) for r in hist] == [(k, 0) for k in range(5)]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(
+    st.one_of(st.none(), st.floats(-2, 9), st.just(float("nan"))),
+    st.one_of(st.none(), st.sampled_from([1.0, 2.0, 3.0, 4.0, 5.0]))), max_size=40))
+def test_histogram_counts_sum_to_the_rows_scored(spark, rows):
+    df = spark.createDataFrame([(i, p, y) for i, (p, y) in enumerate(rows)],
+                               "line_no bigint, prediction double, stars double")
+    n = evaluation.rmse(df).first()["n"]
+    hist = evaluation.error_histogram(df).collect()
+    finite = sum(1 for p, y in rows if y is not None and p is not None and p == p)
+    assert len(hist) == 5
+    assert sum(r["n"] for r in hist) == finite
+    assert n == sum(1 for _, y in rows if y is not None)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql
+from sql_compare import assert_matches_sql
 from starcast.plans import features, jobs, quality, reports
 from starcast.streaming import review_counts
 

@@ -195,7 +195,7 @@ QUALIFY row_number() OVER (PARTITION BY user_id, business_id
 # ------------------------------------------------------------ parameter search
 
 # Settings tried by default: tree count, depth and learning rate around the
-# reference defaults, with fewer trees so that a search stays affordable.
+# default settings, with fewer trees so that a search stays affordable.
 DEFAULT_GRID = [
     mdl.BoosterParams(n_trees=60, max_depth=5, learning_rate=0.1),
     mdl.BoosterParams(n_trees=60, max_depth=7, learning_rate=0.1),

@@ -9,7 +9,7 @@ import pytest
 from starcast.plans import reports
 
 
-def _reference(tables_dir):
+def _numpy_pca(tables_dir):
     t = pq.read_table(f"{tables_dir}/businesses.parquet",
                       columns=["business_id", "categories", "line_no"]).to_pandas()
     tokens = [("" if c is None else c).split(", ") for c in t.categories]
@@ -34,7 +34,7 @@ def _reference(tables_dir):
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_pca_matches_numpy(spark, request, which):
     tables_dir = request.getfixturevalue(which)
-    t, tokens, pos, x, w, v, total = _reference(tables_dir)
+    t, tokens, pos, x, w, v, total = _numpy_pca(tables_dir)
     k = 8
     var = reports.category_pca_variance(spark, tables_dir).orderBy("k").toPandas()
     assert np.allclose(var.variance.values, w[:k], atol=1e-9)

@@ -29,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starcast.operators.upsert import path_exists
 from starcast.session import materialize
 from starcast.sources.schemas import REVIEWS
 from starcast.sources.tables import Tables
@@ -124,7 +125,6 @@ _COMMITS = "batch_id bigint, attempt string, max_date timestamp"
 
 
 def _committed(spark: SparkSession, store: str) -> DataFrame:
-    from starcast.operators.upsert import path_exists
     path = f"{store}/commits"
     if not path_exists(spark, path):
         return spark.createDataFrame([], _COMMITS)
@@ -150,7 +150,9 @@ def start_exact_daily_counts_stream(spark: SparkSession, landing_dir: str, store
     files before it (files arrive in load order). The only state carried
     between micro-batches is the largest ``date`` seen so far, kept in the
     commit records; inside a batch the per-row watermark is the same
-    partitioned prefix maximum as in ``late_flags``. Each batch appends its
+    partitioned prefix maximum as in ``late_flags``. Review ids counted by
+    committed batches are kept (``seen``), so a review delivered again in a
+    later file counts once. Each batch appends its
     per-(business, day) counts under a fresh attempt id and then commits; a
     replayed batch that already committed is skipped. Days whose end the
     watermark has passed are appended to ``closed`` with their final ``n``
@@ -167,10 +169,19 @@ def start_exact_daily_counts_stream(spark: SparkSession, landing_dir: str, store
         if commits.where(F.col("batch_id") == batch_id).count():
             return
         prior = commits.where(F.col("batch_id") < batch_id).agg(F.max("max_date")).first()[0]
-        df = df.select("review_id", "business_id", "date", "loaded_at").persist()
+        df = df.select("review_id", "business_id", "date", "loaded_at")
+        if path_exists(spark, f"{store}/seen"):
+            seen = spark.read.parquet(f"{store}/seen").join(
+                commits.select("batch_id", "attempt"), ["batch_id", "attempt"], "left_semi")
+            df = df.join(seen.select("review_id"), "review_id", "left_anti")
+        df = df.persist()
         batch_max = df.agg(F.max("date")).first()[0]
         flagged = late_flags(df, allowance_hours, prior_max=prior, checkpoint=False)
         attempt = _uuid.uuid4().hex
+        (df.select("review_id").distinct()
+         .withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .withColumn("attempt", F.lit(attempt))
+         .write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{store}/seen"))
         (flagged.groupBy("business_id", F.to_date("date").alias("day"))
          .agg(F.count(F.when(~F.col("late"), F.lit(1))).alias("n"),
               F.count(F.when(F.col("late"), F.lit(1))).alias("n_late"))

@@ -91,3 +91,19 @@ def test_daily_counts_stream_emits_closed_days(spark):
     got = spark.table(name).where(F.col("business_id") == "b1").collect()
     assert {(r["day"], r["n"]) for r in got} <= {(dt.date(2020, 1, 1), 1),
                                                  (dt.date(2020, 1, 2), 1)}
+
+
+def test_exact_daily_counts_stream_restarts_to_the_batch_result(spark):
+    run = tempfile.mkdtemp(prefix="starcast-exact-")
+    landing, store, ckpt = f"{run}/landing", f"{run}/store", f"{run}/ckpt"
+    for pos in (0, 1):
+        _write_batch(spark, BATCHES[pos], landing, pos)
+    review_counts.run_exact_daily_counts_stream(spark, landing, store, ckpt).collect()
+    _write_batch(spark, BATCHES[2], landing, 2)
+    got = review_counts.run_exact_daily_counts_stream(spark, landing, store, ckpt)
+    everything = spark.createDataFrame([r for b in BATCHES for r in b], schemas.REVIEWS)
+    expected = review_counts.daily_review_counts(everything)
+    assert _sorted(got) == _sorted(expected.select(*got.columns))
+    closed = spark.read.parquet(f"{store}/closed").select("business_id", "day", "n").collect()
+    final = {(r["business_id"], r["day"]): r["n"] for r in got.collect()}
+    assert all(final[(r["business_id"], r["day"])] == r["n"] for r in closed)

@@ -10,7 +10,6 @@ compares the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starcast.operators import activity, analytics, baskets, categories, ids, profiles
 from starcast.operators.baseline import baseline_bias_predictions as _bias
@@ -77,20 +76,6 @@ def review_votes_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ profiles
 
-BUSINESS_PROFILE_SQL = """
-WITH latest AS (
-  SELECT business_id, arg_max(stars, line_no) AS stars,
-         arg_max(review_count, line_no) AS review_count,
-         arg_max(categories, line_no) AS categories,
-         arg_max(line_no, line_no) AS line_no
-  FROM businesses GROUP BY business_id)
-SELECT business_id, stars AS b_star, review_count AS b_rate_num,
-  CASE WHEN categories IS NULL THEN 0
-       ELSE length(categories) - length(replace(categories, ',', '')) + 1 END AS b_categories
-FROM latest
-"""
-
-
 def business_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.business_profile(Tables(spark, base_dir).businesses)
 
@@ -473,8 +458,6 @@ def parse_pair_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return rating_lines.parse_pair_lines(Tables(spark, base_dir).rating_drops)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "annotations")]
-
 
 # ------------------------------------------------------- item similarity
 

@@ -234,9 +234,9 @@ def search_booster_params(spark: SparkSession, base_dir: str, out_dir: str,
               "row_fraction double, min_rows_per_leaf int, seed int, max_bins int, n bigint, "
               "rmse double")
     ranked = sorted(results, key=lambda r: (r["rmse"] is None, r["rmse"]))
-    rows = [tuple(r[c.split()[0]] for c in schema.split(", ")) for r in ranked]
-    out = spark.createDataFrame(rows, schema)
-    return out.withColumn("rank", F.monotonically_increasing_id() + 1)
+    rows = [(*[r[c.split()[0]] for c in schema.split(", ")], rank)
+            for rank, r in enumerate(ranked, start=1)]
+    return spark.createDataFrame(rows, schema + ", rank int")
 
 
 def tune_booster_params(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ by ``drop_id`` and ``attempt``:
 - ``quarantine``  the invalid lines with their reason
 - ``log``         one commit record per applied drop, written last
 
-Applying a drop writes its lines under a fresh attempt id, then commits it
+Applying a drop writes its lines under a fresh attempt id (a letter then
+hex digits, so partition discovery always reads it as text), then commits it
 in the log. Readers only see committed attempts, so a run stopped between
 (or within) drops leaves nothing half-applied: the restart sees the drop as
 pending, writes a new attempt and commits that one. Re-applying a committed
@@ -15,9 +16,11 @@ drop is skipped, and a drop delivered twice holds the same lines, so the
 result never depends on how many runs applied the drops. Nothing is ever
 deleted or rewritten in place.
 
-The current ratings are merged on read: per (user_id, business_id) the
-latest valid drop line by (arrived_at, drop_id, line_no) wins over every
-base rating; otherwise the base rating with the largest line_no.
+The current ratings: per (user_id, business_id) the latest valid drop line
+by (arrived_at, drop_id, line_no) wins over every base rating; otherwise
+the base rating with the largest line_no. ``compact`` writes them as a
+snapshot that keeps each pair's winning order key; later merges read the
+latest snapshot plus the drops committed after it, not the whole history.
 """
 
 from __future__ import annotations
@@ -62,7 +65,7 @@ def apply_drops(lines: DataFrame, store: str) -> int:
     spark = lines.sparkSession
     pending = lines.join(committed_attempts(spark, store).select("drop_id"), "drop_id",
                          "left_anti")
-    attempt = uuid.uuid4().hex
+    attempt = "a" + uuid.uuid4().hex
     classified = (classify_lines(pending).withColumn("attempt", F.lit(attempt))
                   .persist(StorageLevel.MEMORY_AND_DISK))
     try:
@@ -100,27 +103,100 @@ def quarantined_lines(spark: SparkSession, store: str) -> DataFrame:
             .select("drop_id", "line_no", "line", "reason"))
 
 
+def _keyed_base(ratings: DataFrame) -> DataFrame:
+    epoch = F.lit(_dt.datetime(1970, 1, 1)).cast(T.TimestampType())
+    return ratings.select("user_id", "business_id", "stars", F.lit("base").alias("source"),
+                          F.struct(F.lit(0).alias("p"), epoch.alias("a"),
+                                   F.lit(-1).cast("long").alias("d"),
+                                   F.col("line_no").cast("long").alias("l")).alias("k"))
+
+
+def _keyed_drops(drop_lines: DataFrame) -> DataFrame:
+    return drop_lines.select("user_id", "business_id", "stars", F.lit("drop").alias("source"),
+                             F.struct(F.lit(1).alias("p"), F.col("arrived_at").alias("a"),
+                                      F.col("drop_id").cast("long").alias("d"),
+                                      F.col("line_no").cast("long").alias("l")).alias("k"))
+
+
+def _latest_keyed(keyed: DataFrame) -> DataFrame:
+    """One row per pair with the largest key, keeping the key (merging is associative)."""
+    return (keyed.groupBy("user_id", "business_id")
+            .agg(F.max_by(F.struct("stars", "source", "k"), "k").alias("w"))
+            .select("user_id", "business_id", "w.stars", "w.source", "w.k"))
+
+
 def merge_ratings(ratings: DataFrame, drop_lines: DataFrame) -> DataFrame:
     """(user_id, business_id, stars, source): drops beat base rows, latest wins.
 
     One hash aggregate over both inputs; the ordering key puts every drop
     line after every base row.
     """
-    epoch = F.lit(_dt.datetime(1970, 1, 1)).cast(T.TimestampType())
-    base = ratings.select("user_id", "business_id", "stars", F.lit("base").alias("source"),
-                          F.struct(F.lit(0).alias("p"), epoch.alias("a"),
-                                   F.lit(-1).cast("long").alias("d"),
-                                   F.col("line_no").cast("long").alias("l")).alias("k"))
-    drops = drop_lines.select("user_id", "business_id", "stars", F.lit("drop").alias("source"),
-                              F.struct(F.lit(1).alias("p"), F.col("arrived_at").alias("a"),
-                                       F.col("drop_id").cast("long").alias("d"),
-                                       F.col("line_no").cast("long").alias("l")).alias("k"))
-    both = base.unionByName(drops)
-    return (both.groupBy("user_id", "business_id")
-            .agg(F.max_by(F.struct("stars", "source"), "k").alias("w"))
-            .select("user_id", "business_id", F.col("w.stars").alias("stars"),
-                    F.col("w.source").alias("source")))
+    return _latest_keyed(_keyed_base(ratings).unionByName(_keyed_drops(drop_lines))) \
+        .drop("k")
+
+
+SNAPSHOT_COMMITS = "version bigint, attempt string, committed_at timestamp"
+
+
+def _snapshot(spark: SparkSession, store: str):
+    """(rows with keys, included (drop_id, attempt)) of the latest committed snapshot."""
+    path = f"{store}/snapshot_commits"
+    if not path_exists(spark, path):
+        return None
+    last = (spark.read.schema(SNAPSHOT_COMMITS).parquet(path)
+            .orderBy(F.col("version").desc()).first())
+    if last is None:
+        return None
+    pick = (F.col("version") == last["version"]) & (F.col("attempt") == last["attempt"])
+    rows = spark.read.parquet(f"{store}/snapshots").where(pick).drop("version", "attempt")
+    drops = spark.read.parquet(f"{store}/snapshot_drops").where(pick) \
+        .select(F.col("drop_id").cast("long"), F.col("drop_attempt").alias("attempt"))
+    return last["version"], rows, drops
+
+
+def _merged_with_keys(ratings: DataFrame, store: str):
+    spark = ratings.sparkSession
+    lines = committed_lines(spark, store)
+    snap = _snapshot(spark, store)
+    if snap is None:
+        return -1, _latest_keyed(_keyed_base(ratings).unionByName(_keyed_drops(lines)))
+    version, rows, included = snap
+    newer = lines.join(included, ["drop_id", "attempt"], "left_anti")
+    return version, _latest_keyed(rows.unionByName(_keyed_drops(newer)))
 
 
 def current_ratings(ratings: DataFrame, store: str) -> DataFrame:
-    return merge_ratings(ratings, committed_lines(ratings.sparkSession, store))
+    """The upserted ratings: the latest snapshot merged with drops committed after it.
+
+    Without a snapshot, the base ``ratings`` merged with every committed
+    drop. Once a snapshot exists it is the ratings table and ``ratings`` is
+    no longer read.
+    """
+    return _merged_with_keys(ratings, store)[1].drop("k")
+
+
+def compact(ratings: DataFrame, store: str) -> DataFrame:
+    """Write the merged ratings as the next snapshot and return it.
+
+    The snapshot keeps each pair's winning order key and lists the drop
+    attempts it contains, so the next compaction reads this snapshot plus
+    newer drops only. Rows and drop list are written under a fresh attempt
+    and become visible with the commit record, written last.
+    """
+    spark = ratings.sparkSession
+    version, merged = _merged_with_keys(ratings, store)
+    version, attempt = version + 1, "a" + uuid.uuid4().hex
+    (merged.withColumn("version", F.lit(version).cast("long"))
+     .withColumn("attempt", F.lit(attempt))
+     .write.mode("append").partitionBy("version", "attempt").parquet(f"{store}/snapshots"))
+    (committed_attempts(spark, store)
+     .select("drop_id", F.col("attempt").alias("drop_attempt"))
+     .withColumn("version", F.lit(version).cast("long")).withColumn("attempt", F.lit(attempt))
+     .write.mode("append").partitionBy("version", "attempt")
+     .parquet(f"{store}/snapshot_drops"))
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    spark.createDataFrame([(version, attempt, now)], SNAPSHOT_COMMITS) \
+        .write.mode("append").parquet(f"{store}/snapshot_commits")
+    rows = spark.read.parquet(f"{store}/snapshots")
+    return (rows.where((F.col("version") == version) & (F.col("attempt") == attempt))
+            .select("user_id", "business_id", "stars", "source"))

@@ -12,7 +12,6 @@ missing-value fills, and a scoring run that only loads them.
 from __future__ import annotations
 
 import logging
-import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -152,14 +151,13 @@ def evaluate_predictions_file(spark: SparkSession, pairs: DataFrame, csv_path: s
 def ingest_drops(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
     """Apply pending delivered files to the drop store; return the upserted ratings.
 
-    The merged ratings table is written as a new snapshot below the store
-    and read back.
+    The merged ratings table is written as the store's next snapshot and
+    read back.
     """
-    from starcast.operators.upsert import apply_drops, current_ratings
+    from starcast.operators.upsert import apply_drops, compact
     t = as_tables(spark, base_dir)
     apply_drops(t.rating_drops, store)
-    snapshot = f"{store}/ratings/snapshot-{uuid.uuid4().hex[:12]}"
-    return write_table(current_ratings(t.ratings, store), snapshot)
+    return compact(t.ratings, store)
 
 
 def ingest_rating_drops_job(spark: SparkSession, base_dir: str) -> DataFrame:

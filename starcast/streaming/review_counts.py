@@ -177,7 +177,7 @@ def start_exact_daily_counts_stream(spark: SparkSession, landing_dir: str, store
         df = df.persist()
         batch_max = df.agg(F.max("date")).first()[0]
         flagged = late_flags(df, allowance_hours, prior_max=prior, checkpoint=False)
-        attempt = _uuid.uuid4().hex
+        attempt = "a" + _uuid.uuid4().hex
         (df.select("review_id").distinct()
          .withColumn("batch_id", F.lit(batch_id).cast("long"))
          .withColumn("attempt", F.lit(attempt))

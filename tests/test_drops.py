@@ -146,3 +146,17 @@ def test_stream_with_restart_matches_the_batch_job(inputs):
     final = sorted(map(tuple, run_rating_drops_stream(spark, landing, ratings, store, ckpt)
                        .collect()))
     assert final == _expected()
+
+
+def test_compacted_snapshots_merge_only_newer_drops(inputs):
+    ratings, drops = inputs
+    store = _store()
+    upsert.apply_drops(drops.where(F.col("drop_id") == 3), store)
+    first = sorted(map(tuple, upsert.compact(ratings, store).collect()))
+    assert first != _expected()
+    upsert.apply_drops(drops, store)
+    assert _result(ratings, store) == _expected()
+    second = sorted(map(tuple, upsert.compact(ratings, store).collect()))
+    assert second == _expected()
+    # The snapshot is now the ratings table: the base is no longer read.
+    assert _result(ratings.limit(0), store) == _expected()

@@ -47,5 +47,7 @@ def test_design_matrix_keeps_one_row_per_rating(spark, sf001, tmp_path_factory):
 
 
 def test_top_k_limits_rows_before_the_shuffle(spark, sf001):
-    plan = _plan(reports.top_businesses_per_category(spark, sf001))
-    assert "WindowGroupLimit" in plan or "AdaptiveSparkPlan" in plan
+    df = reports.top_businesses_per_category(spark, sf001)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert "WindowGroupLimit" in final and "Partial" in final

@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,8 @@ from starcast.llm.components import stored
 LENGTH = 100
 SLICE_BYTES = 1 << 20
 SORT_WINDOWS = 400_000
-FREQUENT = 2000  # pieces of one key from which on they are spread first
+SORT_BYTES = 1 << 21  # of pieces sorted at once
+SPREAD_WINDOWS = 1 << 18  # a key with more windows is first spread over tasks
 
 
 def window_keys(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -199,14 +201,21 @@ def _settle(pieces: DataFrame, length: int) -> DataFrame:
 
 
 def _key_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Whole keys from sorted batches, joined to blocks worth sorting at once."""
-    held, rows = [], 0
+    """Blocks of whole keys, of about ``SORT_BYTES``, from batches sorted by key."""
+    held, size = [], 0
     for table in whole_groups(batches, "key"):
-        held.append(table)
-        rows += table.num_rows
-        if rows >= 8000:
-            yield pa.concat_tables(held)
-            held, rows = [], 0
+        keys = table["key"].to_numpy()
+        ends = np.cumsum(pc.binary_length(table["piece"]).to_numpy())
+        edges = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True])
+        block = np.r_[0, ends][edges] // SORT_BYTES
+        edges = edges[np.r_[True, block[1:-1] != block[:-2], True]]
+        for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            part = table.slice(start, end - start)
+            held.append(part)
+            size += int(ends[end - 1] - (ends[start - 1] if start else 0))
+            if size >= SORT_BYTES:
+                yield pa.concat_tables(held)
+                held, size = [], 0
     if held:
         yield pa.concat_tables(held)
 
@@ -238,19 +247,19 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                      "text-digests")
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first_id"))
     copies = stored(digests.join(firsts, "digest").where("id != first_id").select("id"), "text-copies")
-    shared = stored(placed.groupBy("key").agg(F.max("recurs").alias("recurs"), F.count("*").alias("n"))
-                    .where("recurs or n > 1").select("key", "n"), "shared-keys")
+    shared = stored(placed.groupBy("key").agg(F.max("recurs").alias("recurs"), F.count("*").alias("n"), F.sum("windows").alias("size"))
+                    .where("recurs or n > 1").select("key", "size"), "shared-keys")
     wanted = (placed.join(shared, "key").join(copies, "id", "left_anti")
-              .groupBy("id").agg(F.collect_list(F.struct("key", "start", "windows", "n")).alias("pieces")))
-    cut = (source.join(wanted, "id", "left").where("pieces is not null")
-           .select("id", "text", F.explode("pieces").alias("p"))
-           .select("id", "p.key", "p.n", F.col("p.start").cast("long").alias("start"),
+              .groupBy("id").agg(F.collect_list(F.struct("key", "start", "windows", "size")).alias("pieces")))
+    # Both joins read the same shuffled texts, as they are parts of one query.
+    cut = (named.join(wanted, "id").select("id", "text", F.explode("pieces").alias("p"))
+           .select("id", "p.key", "p.size", F.col("p.start").cast("long").alias("start"),
                    F.expr(f"substring(text, p.start + 1, p.windows + {length - 1})").alias("piece")))
-    cut = stored(cut, "pieces")
-    frequent = cut.where(F.col("n") > FREQUENT)
-    spread = stored(_settle(frequent.repartition("key", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / FREQUENT)))
-                            .sortWithinPartitions("key").drop("n"), length), "spread-pieces")
-    rest = cut.where(F.col("n") <= FREQUENT).drop("n").unionByName(
+    shares = F.ceil(F.col("size") / SPREAD_WINDOWS)
+    spread = _settle(cut.where(F.col("size") > SPREAD_WINDOWS)
+                     .repartition("key", F.pmod(F.xxhash64("id"), shares)).sortWithinPartitions("key")
+                     .drop("size"), length)
+    rest = cut.where(F.col("size") <= SPREAD_WINDOWS).drop("size").unionByName(
         spread.where("piece is not null").select("id", "key", "start", "piece"))
     settled = _settle(rest.repartition("key").sortWithinPartitions("key"), length)
     repeats = (settled.where("piece is null").unionByName(spread.where("piece is null"))
@@ -268,7 +277,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                     [batch["id"], *(pa.array(x, pa.int64()) for x in (sizes, removed, spans)), pa.array(kept, pa.binary())],
                     ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (source.join(repeats, "id", "left")
+    unnamed = source.where("id is null").withColumn("repeats", F.lit(None).cast(repeats.schema["repeats"].dataType))
+    return (named.join(repeats, "id", "left").unionByName(unnamed)
             .mapInArrow(remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumnRenamed("id", id_col))
 

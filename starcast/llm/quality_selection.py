@@ -49,7 +49,7 @@ def ngram_buckets(text: bytes) -> np.ndarray:
     signs = np.array([crc32(w, 1) for w in set(text.translate(_CAPITALS, _NO_SIGNS).split())], np.uint64)
     pairs = (words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]) >> np.uint64(20)
     found = np.concatenate([words, signs, pairs]) % np.uint64(BUCKETS)
-    return np.flatnonzero(np.bincount(found.astype(np.int64), minlength=1))
+    return np.unique(found).astype(np.int64)
 
 
 def copy_marks(text: bytes) -> tuple[int, int]:

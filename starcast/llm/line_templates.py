@@ -23,15 +23,19 @@ MIN_SHARE = 0.25
 FIELD = r"(?<!\S)(?=[^\s0-9]*+[0-9])\S++"
 
 
-def template_leaf(line: Column, leading_tokens: int = LEADING_TOKENS) -> Column:
-    """The tree's leaf for a line: token count, leading tokens and template, hashed.
+def template_of(line: Column) -> Column:
+    """The line in small letters with its variable fields generalised."""
+    return F.regexp_replace(F.trim(F.lower(line)), FIELD, "<*>")
+
+
+def leaf_of(template: Column, leading_tokens: int = LEADING_TOKENS) -> Column:
+    """The tree's leaf for a template: token count, leading tokens and the rest, hashed.
 
     Blank lines have none (null).
     """
-    template = F.regexp_replace(F.trim(F.lower(line)), FIELD, "<*>")
-    tokens = F.size(F.split(template, " "))
+    tokens = F.length(template) - F.length(F.translate(template, " ", "")) + 1
     leading = F.substring_index(template, " ", leading_tokens)
-    return F.when(F.trim(line) != "", F.xxhash64(tokens, leading, template))
+    return F.when(template != "", F.xxhash64(tokens, leading, template))
 
 
 def recurring_leaves(lines: DataFrame, min_places: int = MIN_PLACES,
@@ -60,7 +64,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Repeated rows are treated alike.
     """
     lines = F.split(F.col(text_col), "\n", -1)
-    leaves = docs.select(F.col(id_col).alias("id"), F.transform(lines, lambda line: template_leaf(line)).alias("leaves"))
+    leaves = docs.select(F.col(id_col).alias("id"), F.transform(F.transform(lines, lambda x: template_of(x)), lambda x: leaf_of(x)).alias("leaves"))
     at = F.posexplode("leaves").alias("line", "leaf")
     placed = (leaves.where("id is not null").select("id", "leaves", at).where("leaf is not null")
               .select("id", "line", "leaf", F.get("leaves", F.col("line") - 1).alias("before"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starcast.llm.batches import row_slices
-from starcast.llm.merge_automaton import MergeAutomaton, load_definition
+from starcast.llm.merge_automaton import MergeAutomaton, byte_characters, load_definition
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -36,14 +36,12 @@ RUNS = re.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
 
 
 class ByteTokenizer:
-    """Encodes and decodes with one byte-level tokenizer definition."""
+    """Encodes with one byte-level tokenizer definition."""
 
     def __init__(self, definition: str):
         parts = load_definition(definition)
         self.added = parts["added"]
         self.automaton = MergeAutomaton(parts["vocab"], parts["merges"])
-        self.labels = dict(self.automaton.labels)
-        self.labels |= {i: s.encode() for s, i in self.added.items()}
         names = sorted(self.added, key=len, reverse=True)
         self._special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
 
@@ -71,6 +69,16 @@ class ByteTokenizer:
             self.automaton.remember(run, found)
         return found
 
+
+class ByteDecoder:
+    """Turns ids back into text; holds the labels of the arcs only."""
+
+    def __init__(self, definition: str):
+        parts, to_byte = load_definition(definition), byte_characters()
+        self.labels = {i: bytes(map(to_byte.__getitem__, token)) for token, i in parts["vocab"].items()
+                       if all(c in to_byte for c in token)}
+        self.labels |= {i: token.encode() for token, i in parts["added"].items()}
+
     def decode(self, ids: list[int]) -> str:
         """The text whose bytes the ids' arcs are labelled with."""
         return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
@@ -82,6 +90,12 @@ def tokenizer_of(definition: str) -> ByteTokenizer:
     return ByteTokenizer(definition)
 
 
+@lru_cache(maxsize=2)
+def decoder_of(definition: str) -> ByteDecoder:
+    """One decoder per worker process, kept between tasks."""
+    return ByteDecoder(definition)
+
+
 def read_definition(spark: SparkSession, path: str) -> str:
     """Text of a tokenizer file, by any path that Spark or the driver can open."""
     if os.path.exists(path):
@@ -128,11 +142,11 @@ def decode_tokens(tokens: DataFrame, tokenizer_file: str, ids_col: str = "ids",
     definition = spark.sparkContext.broadcast(read_definition(spark, tokenizer_file))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = tokenizer_of(definition.value)
+        decoder = decoder_of(definition.value)
         for whole in batches:
-            for start in range(0, whole.num_rows, 2000):
-                batch = whole.slice(start, 2000)
-                texts = [None if ids is None else tokenizer.decode(ids)
+            for start in range(0, whole.num_rows, 500):
+                batch = whole.slice(start, 500)
+                texts = [None if ids is None else decoder.decode(ids)
                          for ids in batch[ids_col].to_pylist()]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                                  [*batch.schema.names, text_col])

@@ -45,8 +45,8 @@ class MergeAutomaton:
     """
 
     def __init__(self, vocab: dict[str, int], merges: list, word_end: str | None = None,
-                 count_arcs: bool = False, max_arcs: int = 1_000_000,
-                 max_words: int = 400_000):
+                 count_arcs: bool = False, max_arcs: int = 300_000,
+                 max_words: int = 250_000):
         self.count_arcs = count_arcs
         self.max_arcs, self.max_words = max_arcs, max_words
         self.labels: dict[int, bytes] = {}

@@ -25,7 +25,8 @@ FIELD = r"(?<!\S)(?=[^\s0-9]*+[0-9])\S++"
 
 def template_of(line: Column) -> Column:
     """The line in small letters with its variable fields generalised."""
-    return F.regexp_replace(F.trim(F.lower(line)), FIELD, "<*>")
+    plain = F.trim(F.lower(line))
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(plain, FIELD, "<*>")).otherwise(plain)
 
 
 def leaf_of(template: Column, leading_tokens: int = LEADING_TOKENS) -> Column:
@@ -65,7 +66,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     lines = F.split(F.col(text_col), "\n", -1)
     leaves = docs.select(F.col(id_col).alias("id"), F.transform(F.transform(lines, lambda x: template_of(x)), lambda x: leaf_of(x)).alias("leaves"))
-    at = F.posexplode("leaves").alias("line", "leaf")
+    # the outer form, as a filter on the other's input would make all templates twice
+    at = F.posexplode_outer("leaves").alias("line", "leaf")
     placed = (leaves.where("id is not null").select("id", "leaves", at).where("leaf is not null")
               .select("id", "line", "leaf", F.get("leaves", F.col("line") - 1).alias("before"),
                       F.get("leaves", F.col("line") + 1).alias("after")))
@@ -80,7 +82,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
     columns = [text.alias(c) if c == text_col else F.col(c) for c in docs.columns
                if c not in ("n_lines", "n_dropped_lines")]
-    return joined.select(*columns, F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
+    n_lines = F.octet_length(text_col) - F.octet_length(F.replace(F.col(text_col), F.lit("\n"), F.lit(""))) + 1
+    return joined.select(*columns, F.coalesce(n_lines, F.lit(0)).alias("n_lines"),
                          F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped_lines"))
 
 

@@ -62,9 +62,11 @@ class ByteTokenizer:
         return ids
 
     def _encode_run(self, run: str) -> tuple[int, ...]:
-        found: tuple[int, ...] = ()
-        for word in WORDS.findall(run):
-            found += self.automaton.encode_word(word.encode())
+        found = self.automaton.recall(run)
+        if found is None:
+            found = ()
+            for word in WORDS.findall(run):
+                found += self.automaton.encode_word(word.encode())
         if len(run) <= 64:
             self.automaton.remember(run, found)
         return found

@@ -21,6 +21,12 @@ import math
 
 ROOT = 0
 SYMBOLS = 512  # 256 bytes, and 256 bytes that end a word
+NO_TOKEN = 0  # stands before the first token; others are stored as id + 1
+
+
+def _place(node: int, last: int, behind: int) -> int:
+    """An open position in one number: trie node, token before it, count behind it."""
+    return (node << 20 | last) << 10 | behind + 512
 
 
 def byte_characters() -> dict[str, int]:
@@ -45,7 +51,7 @@ class MergeAutomaton:
     """
 
     def __init__(self, vocab: dict[str, int], merges: list, word_end: str | None = None,
-                 count_arcs: bool = False, max_arcs: int = 300_000,
+                 count_arcs: bool = False, max_arcs: int = 500_000,
                  max_words: int = 250_000):
         self.count_arcs = count_arcs
         self.max_arcs, self.max_words = max_arcs, max_words
@@ -66,6 +72,7 @@ class MergeAutomaton:
         self._fill_trie(vocab, word_end)
         self._follows: dict[tuple[int, int], bool] = {}
         self._words: dict = {}
+        self._older_words: dict = {}
         self._reset()
 
     def _fill_trie(self, vocab: dict[str, int], word_end: str | None) -> None:
@@ -122,7 +129,7 @@ class MergeAutomaton:
 
     def _reset(self) -> None:
         """An empty table that only knows the start state."""
-        start = ((ROOT, -1, 0),)
+        start = (_place(ROOT, NO_TOKEN, 0),)
         self._state_of = {start: 0}
         self._open = [start]
         self._last = [-1]
@@ -132,7 +139,8 @@ class MergeAutomaton:
     def _make_arc(self, state: int, symbol: int) -> int:
         """Add the transition that reads ``symbol`` in ``state``."""
         token, added, still_open = -1, 0, []
-        for node, last, behind in self._open[state]:
+        for place in self._open[state]:
+            node, last, behind = place >> 30, (place >> 10 & 0xFFFFF) - 1, (place & 1023) - 512
             child = self._children.get(node * SYMBOLS + symbol)
             if child is None:
                 continue
@@ -149,11 +157,11 @@ class MergeAutomaton:
                 if fits:
                     token, added = found, behind + 1
             if child in self._inner:
-                still_open.append((child, last, behind))
+                still_open.append((child, last + 1, behind))
         if token < 0:
             raise ValueError(f"the vocabulary has no token for byte {symbol % 256}")
         shift = added if self.count_arcs else 0
-        key = (*((n, t, b - shift) for n, t, b in still_open), (ROOT, token, 0))
+        key = (*(_place(n, t, b - shift) for n, t, b in still_open), _place(ROOT, token + 1, 0))
         target = self._state_of.setdefault(key, len(self._open))
         if target == len(self._open):
             self._open.append(key)
@@ -197,10 +205,16 @@ class MergeAutomaton:
             total += added[arc]
         return total
 
+    def recall(self, word: str):
+        """A word's result from the older half of the memo, or None."""
+        return self._older_words.get(word)
+
     def remember(self, word: str, value) -> None:
-        """Keep a word's result for its next occurrence."""
-        if len(self._words) >= self.max_words:
-            self._words.clear()
+        """Keep a word's result. A full half replaces the older one, so that words in
+        use stay."""
+        if len(self._words) >= self.max_words // 2:
+            self._older_words = self._words
+            self._words = {}
         self._words[word] = value
 
 

@@ -80,8 +80,10 @@ class TokenCounter:
         return total
 
     def _count_run(self, run: str) -> int:
-        found = sum(self.transducer.count_word(word.encode(), self._ends_word)
-                    for word in WORDS.findall(run))
+        found = self.transducer.recall(run)
+        if found is None:
+            found = sum(self.transducer.count_word(word.encode(), self._ends_word)
+                        for word in WORDS.findall(run))
         if len(run) <= 64:
             self.transducer.remember(run, found)
         return found

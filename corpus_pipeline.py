@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.benchmark_leaks import find_leaks
-from starcast.llm.byte_tokens import TOKENIZER_FILE, decode_tokens, encode_texts, tokenizer_path
+from starcast.llm.byte_tokens import TOKENIZER_FILE, encode_texts, tokenizer_path
 from starcast.llm.components import stored
 from starcast.llm.fingerprint_dedup import near_duplicate_texts
 from starcast.llm.line_templates import drop_recurring_lines
@@ -53,8 +53,8 @@ def encode_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Token ids of every document, and whether they decode to the same text."""
     tokenizer = tokenizer_path(TOKENIZER_FILE)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = encode_texts(texts, tokenizer, also=(F.xxhash64("text").alias("text_hash"),))
-    return decode_tokens(encoded, tokenizer).select(
+    encoded = encode_texts(texts, tokenizer, also=(F.xxhash64("text").alias("text_hash"),), decoded_col="decoded")
+    return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
         (F.xxhash64("decoded") == F.col("text_hash")).alias("decodes_exactly"))
 

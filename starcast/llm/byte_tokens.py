@@ -23,6 +23,7 @@ from starcast.llm.batches import row_slices
 from starcast.llm.merge_automaton import MergeAutomaton, byte_characters, load_definition
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SLICE_BYTES = 2 << 20  # of text encoded at a time
 
 # Contractions, then letters, digits or other signs with one leading space, then
 # white space that leaves the last space to the next word.
@@ -112,9 +113,13 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
-                 text_col: str = "text", also: tuple[Column, ...] = ()) -> DataFrame:
+                 text_col: str = "text", also: tuple[Column, ...] = (),
+                 decoded_col: str | None = None) -> DataFrame:
     """Token ids of every text: (``id_col``, ids array<int>, *also).
 
+    With ``decoded_col`` the ids are decoded at once, by the same worker, and the text
+    they give is a last column of that name.
+
     A null text counts as empty and gets no ids. Rows, repeated or not, and null ids
     pass through one to one; columns not named in ``also`` are left out, so none can
     clash.
@@ -123,17 +128,22 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     definition = spark.sparkContext.broadcast(read_definition(spark, tokenizer_file))
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *also)
     others = source.columns[2:]
+    names = ["id", "ids", *others, *([decoded_col] if decoded_col else [])]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_of(definition.value)
+        decoder = decoder_of(definition.value) if decoded_col else None
         for whole in batches:
-            for batch in row_slices(whole, "text"):
-                ids = pa.array(map(tokenizer.encode, batch["text"].to_pylist()), pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays(
-                    [batch["id"], ids, *(batch[c] for c in others)], ["id", "ids", *others])
+            for batch in row_slices(whole, "text", SLICE_BYTES):
+                ids = [tokenizer.encode(text) for text in batch["text"].to_pylist()]
+                columns = [batch["id"], pa.array(ids, pa.list_(pa.int32())), *(batch[c] for c in others)]
+                if decoder:
+                    columns.append(pa.array(map(decoder.decode, ids), pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     schema = T.StructType([source.schema["id"], T.StructField("ids", T.ArrayType(T.IntegerType())),
-                           *(source.schema[c] for c in others)])
+                           *(source.schema[c] for c in others),
+                           *([T.StructField(decoded_col, T.StringType())] if decoded_col else [])])
     return source.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
 
 
@@ -159,7 +169,7 @@ def decode_tokens(tokens: DataFrame, tokenizer_file: str, ids_col: str = "ids",
 
 def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Encode and decode every document; digests of both results."""
-    decoded = decode_tokens(encode_texts(docs, tokenizer_file), tokenizer_file)
+    decoded = encode_texts(docs, tokenizer_file, decoded_col="decoded")
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -51,8 +51,8 @@ class MergeAutomaton:
     """
 
     def __init__(self, vocab: dict[str, int], merges: list, word_end: str | None = None,
-                 count_arcs: bool = False, max_arcs: int = 500_000,
-                 max_words: int = 250_000):
+                 count_arcs: bool = False, max_arcs: int = 250_000,
+                 max_words: int = 200_000):
         self.count_arcs = count_arcs
         self.max_arcs, self.max_words = max_arcs, max_words
         self.labels: dict[int, bytes] = {}
@@ -70,7 +70,7 @@ class MergeAutomaton:
             self._parts.setdefault(token, (vocab[left], vocab[right]))
             self._rank.setdefault(token, rank)
         self._fill_trie(vocab, word_end)
-        self._follows: dict[tuple[int, int], bool] = {}
+        self._follows: dict[int, bool] = {}
         self._words: dict = {}
         self._older_words: dict = {}
         self._reset()
@@ -149,11 +149,11 @@ class MergeAutomaton:
                 if last < 0:
                     fits = True
                 else:
-                    fits = self._follows.get((last, found))
+                    fits = self._follows.get(last << 20 | found)
                     if fits is None:
                         if len(self._follows) >= self.max_arcs:
                             self._follows.clear()
-                        fits = self._follows[last, found] = self.may_follow(last, found)
+                        fits = self._follows[last << 20 | found] = self.may_follow(last, found)
                 if fits:
                     token, added = found, behind + 1
             if child in self._inner:

@@ -11,8 +11,8 @@ Applying a drop writes its lines under a fresh attempt id (a letter then
 hex digits, so partition discovery always reads it as text), then commits it
 in the log. Readers only see committed attempts, so a run stopped between
 (or within) drops leaves nothing half-applied: the restart sees the drop as
-pending, writes a new attempt and commits that one. Re-applying a committed
-drop is skipped, and a drop delivered twice holds the same lines, so the
+pending, writes a new attempt and commits that one. What is new is decided by
+line, so a drop may arrive in parts, and lines delivered twice count once: the
 result never depends on how many runs applied the drops. Nothing is ever
 deleted or rewritten in place.
 
@@ -20,7 +20,8 @@ The current ratings: per (user_id, business_id) the latest valid drop line
 by (arrived_at, drop_id, line_no) wins over every base rating; otherwise
 the base rating with the largest line_no. ``compact`` writes them as a
 snapshot that keeps each pair's winning order key; later merges read the
-latest snapshot plus the drops committed after it, not the whole history.
+latest snapshot, the base ratings and the drops committed after it, not the
+whole history.
 """
 
 from __future__ import annotations
@@ -55,19 +56,26 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def committed_attempts(spark: SparkSession, store: str) -> DataFrame:
-    """(drop_id, attempt): the committed attempt of every applied drop."""
-    log = _read(spark, f"{store}/log", LOG_SCHEMA)
-    return log.groupBy("drop_id").agg(F.max_by("attempt", "committed_at").alias("attempt"))
+    """(drop_id, attempt): every committed attempt; a drop that came in parts has several."""
+    return _read(spark, f"{store}/log", LOG_SCHEMA).select("drop_id", "attempt").distinct()
+
+
+def _known_lines(spark: SparkSession, store: str, drops: DataFrame) -> DataFrame:
+    """(drop_id, line_no) of the committed lines, valid or not, of the drops named."""
+    attempts = committed_attempts(spark, store).join(drops, "drop_id", "left_semi")
+    key = ["drop_id", "attempt", "line_no"]
+    lines = (_read(spark, f"{store}/applied", APPLIED_SCHEMA).select(key)
+             .unionByName(_read(spark, f"{store}/quarantine", QUARANTINE_SCHEMA).select(key)))
+    return lines.join(attempts, ["drop_id", "attempt"], "left_semi").drop("attempt")
 
 
 def apply_drops(lines: DataFrame, store: str) -> int:
-    """Apply every drop of ``lines`` that is not committed yet; returns how many."""
+    """Apply every line that is not committed yet; returns how many drops had such lines."""
     spark = lines.sparkSession
-    pending = lines.join(committed_attempts(spark, store).select("drop_id"), "drop_id",
-                         "left_anti")
+    known = _known_lines(spark, store, lines.select("drop_id").distinct())
     attempt = "a" + uuid.uuid4().hex
-    classified = (classify_lines(pending).withColumn("attempt", F.lit(attempt))
-                  .persist(StorageLevel.MEMORY_AND_DISK))
+    classified = (classify_lines(lines).join(known, ["drop_id", "line_no"], "left_anti")
+                  .withColumn("attempt", F.lit(attempt)).persist(StorageLevel.MEMORY_AND_DISK))
     try:
         (classified.where(F.col("reason").isNull())
          .select("user_id", "business_id", "stars", "arrived_at", "line_no", "drop_id",
@@ -77,30 +85,34 @@ def apply_drops(lines: DataFrame, store: str) -> int:
          .select("line_no", "line", "reason", "drop_id", "attempt")
          .write.mode("append").partitionBy("drop_id", "attempt")
          .parquet(f"{store}/quarantine"))
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        log = (classified.groupBy("drop_id")
+               .agg(F.max("arrived_at").alias("arrived_at"), F.count(F.lit(1)).alias("n_lines"))
+               .select("drop_id", F.lit(attempt).alias("attempt"), "arrived_at", "n_lines",
+                       F.lit(now).cast(T.TimestampType()).alias("committed_at"))).persist()
+        n = log.count()
+        if n:
+            log.write.mode("append").partitionBy("drop_id", "attempt").parquet(f"{store}/log")
+        log.unpersist()
     finally:
         classified.unpersist()
-    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    log = (pending.groupBy("drop_id")
-           .agg(F.max("arrived_at").alias("arrived_at"), F.count(F.lit(1)).alias("n_lines"))
-           .select("drop_id", F.lit(attempt).alias("attempt"), "arrived_at", "n_lines",
-                   F.lit(now).cast(T.TimestampType()).alias("committed_at")))
-    log = log.persist()
-    n = log.count()
-    if n:
-        log.write.mode("append").partitionBy("drop_id", "attempt").parquet(f"{store}/log")
-    log.unpersist()
     return n
 
 
-def committed_lines(spark: SparkSession, store: str) -> DataFrame:
+def committed_lines(spark: SparkSession, store: str, attempts: DataFrame | None = None) -> DataFrame:
+    """Valid lines of the committed attempts, or of those given."""
+    # the attempts first: files of an attempt are there before its record
+    attempts = committed_attempts(spark, store) if attempts is None else attempts
     applied = _read(spark, f"{store}/applied", APPLIED_SCHEMA)
-    return applied.join(committed_attempts(spark, store), ["drop_id", "attempt"], "left_semi")
+    return applied.join(attempts, ["drop_id", "attempt"], "left_semi")
 
 
 def quarantined_lines(spark: SparkSession, store: str) -> DataFrame:
+    """(drop_id, line_no, line, reason), once for each invalid line."""
+    attempts = committed_attempts(spark, store)
     q = _read(spark, f"{store}/quarantine", QUARANTINE_SCHEMA)
-    return (q.join(committed_attempts(spark, store), ["drop_id", "attempt"], "left_semi")
-            .select("drop_id", "line_no", "line", "reason"))
+    return (q.join(attempts, ["drop_id", "attempt"], "left_semi")
+            .select("drop_id", "line_no", "line", "reason").distinct())
 
 
 def _keyed_base(ratings: DataFrame) -> DataFrame:
@@ -135,6 +147,7 @@ def merge_ratings(ratings: DataFrame, drop_lines: DataFrame) -> DataFrame:
         .drop("k")
 
 
+SNAPSHOT_DROPS = "drop_id bigint, drop_attempt string, version bigint, attempt string"
 SNAPSHOT_COMMITS = "version bigint, attempt string, committed_at timestamp"
 
 
@@ -149,54 +162,56 @@ def _snapshot(spark: SparkSession, store: str):
         return None
     pick = (F.col("version") == last["version"]) & (F.col("attempt") == last["attempt"])
     rows = spark.read.parquet(f"{store}/snapshots").where(pick).drop("version", "attempt")
-    drops = spark.read.parquet(f"{store}/snapshot_drops").where(pick) \
-        .select(F.col("drop_id").cast("long"), F.col("drop_attempt").alias("attempt"))
+    drops = _read(spark, f"{store}/snapshot_drops", SNAPSHOT_DROPS).where(pick) \
+        .select("drop_id", F.col("drop_attempt").alias("attempt"))
     return last["version"], rows, drops
 
 
-def _merged_with_keys(ratings: DataFrame, store: str):
+def _merged_with_keys(ratings: DataFrame, store: str, attempts: DataFrame | None = None) -> DataFrame:
+    """The latest snapshot, the base ratings and newer drop lines, merged by pair."""
     spark = ratings.sparkSession
-    lines = committed_lines(spark, store)
+    lines = committed_lines(spark, store, attempts)
     snap = _snapshot(spark, store)
-    if snap is None:
-        return -1, _latest_keyed(_keyed_base(ratings).unionByName(_keyed_drops(lines)))
-    version, rows, included = snap
-    newer = lines.join(included, ["drop_id", "attempt"], "left_anti")
-    return version, _latest_keyed(rows.unionByName(_keyed_drops(newer)))
+    rows = _keyed_base(ratings)
+    if snap is not None:
+        _, before, included = snap
+        rows = rows.unionByName(before)
+        lines = lines.join(included, ["drop_id", "attempt"], "left_anti")
+    return _latest_keyed(rows.unionByName(_keyed_drops(lines)))
 
 
 def current_ratings(ratings: DataFrame, store: str) -> DataFrame:
-    """The upserted ratings: the latest snapshot merged with drops committed after it.
+    """The upserted ratings: the latest snapshot merged with what came after it.
 
-    Without a snapshot, the base ``ratings`` merged with every committed
-    drop. Once a snapshot exists it is the ratings table and ``ratings`` is
-    no longer read.
+    That is every drop line committed since and every base rating, so ratings added to
+    the base table later count as well.
     """
-    return _merged_with_keys(ratings, store)[1].drop("k")
+    return _merged_with_keys(ratings, store).drop("k")
 
 
 def compact(ratings: DataFrame, store: str) -> DataFrame:
     """Write the merged ratings as the next snapshot and return it.
 
-    The snapshot keeps each pair's winning order key and lists the drop
-    attempts it contains, so the next compaction reads this snapshot plus
-    newer drops only. Rows and drop list are written under a fresh attempt
-    and become visible with the commit record, written last.
+    The drop attempts to include are listed first and only those are merged; a drop
+    committed meanwhile is left to the next snapshot. Rows and list are written under a
+    fresh attempt and become visible with the commit record, written last.
     """
     spark = ratings.sparkSession
-    version, merged = _merged_with_keys(ratings, store)
-    version, attempt = version + 1, "a" + uuid.uuid4().hex
-    (merged.withColumn("version", F.lit(version).cast("long"))
-     .withColumn("attempt", F.lit(attempt))
-     .write.mode("append").partitionBy("version", "attempt").parquet(f"{store}/snapshots"))
+    snap = _snapshot(spark, store)
+    version, attempt = (0 if snap is None else snap[0] + 1), "a" + uuid.uuid4().hex
+    mine = (F.col("version") == version) & (F.col("attempt") == attempt)
     (committed_attempts(spark, store)
      .select("drop_id", F.col("attempt").alias("drop_attempt"))
      .withColumn("version", F.lit(version).cast("long")).withColumn("attempt", F.lit(attempt))
      .write.mode("append").partitionBy("version", "attempt")
      .parquet(f"{store}/snapshot_drops"))
+    listed = _read(spark, f"{store}/snapshot_drops", SNAPSHOT_DROPS).where(mine) \
+        .select("drop_id", F.col("drop_attempt").alias("attempt"))
+    (_merged_with_keys(ratings, store, listed).withColumn("version", F.lit(version).cast("long"))
+     .withColumn("attempt", F.lit(attempt))
+     .write.mode("append").partitionBy("version", "attempt").parquet(f"{store}/snapshots"))
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     spark.createDataFrame([(version, attempt, now)], SNAPSHOT_COMMITS) \
         .write.mode("append").parquet(f"{store}/snapshot_commits")
-    rows = spark.read.parquet(f"{store}/snapshots")
-    return (rows.where((F.col("version") == version) & (F.col("attempt") == attempt))
-            .select("user_id", "business_id", "stars", "source"))
+    return spark.read.parquet(f"{store}/snapshots").where(mine) \
+        .select("user_id", "business_id", "stars", "source")

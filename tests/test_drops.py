@@ -158,5 +158,32 @@ def test_compacted_snapshots_merge_only_newer_drops(inputs):
     assert _result(ratings, store) == _expected()
     second = sorted(map(tuple, upsert.compact(ratings, store).collect()))
     assert second == _expected()
-    # The snapshot is now the ratings table: the base is no longer read.
+    # The snapshot keeps what the base held, and later base ratings count, too.
     assert _result(ratings.limit(0), store) == _expected()
+    grown = ratings.unionByName(ratings.sparkSession.createDataFrame([("u9", "b9", 2.0, 9)], schemas.RATINGS))
+    assert _result(grown, store) == sorted([*_expected(), ("u9", "b9", 2.0, "base")])
+
+
+def test_a_drop_may_arrive_in_parts(inputs):
+    ratings, drops = inputs
+    store = _store()
+    upsert.apply_drops(drops.where("drop_id != 2 or line_no < 1"), store)
+    upsert.compact(ratings, store)
+    assert upsert.apply_drops(drops, store) == 1
+    assert _result(ratings, store) == _expected()
+    assert upsert.quarantined_lines(ratings.sparkSession, store).count() == 2
+
+
+def test_a_drop_committed_during_compaction_is_kept(inputs, monkeypatch):
+    ratings, drops = inputs
+    store, merge = _store(), upsert._merged_with_keys
+    upsert.apply_drops(drops.where("drop_id = 3"), store)
+
+    def merge_late(*args):
+        upsert.apply_drops(drops, store)
+        return merge(*args)
+
+    monkeypatch.setattr(upsert, "_merged_with_keys", merge_late)
+    upsert.compact(ratings, store)
+    monkeypatch.undo()
+    assert _result(ratings, store) == _expected()

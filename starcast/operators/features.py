@@ -83,11 +83,12 @@ class FeatureTables:
 
 def build_feature_tables(ratings: DataFrame, pairs: DataFrame, businesses: DataFrame,
                          users: DataFrame, checkins: DataFrame, tips: DataFrame,
-                         photos: DataFrame, reviews: DataFrame, k: int = 8) -> FeatureTables:
+                         photos: DataFrame, reviews: DataFrame, k: int = 8,
+                         pca: CategoryPCA | None = None) -> FeatureTables:
     return FeatureTables(codes=encode_ids(ratings, pairs),
                          users=user_features(users, tips, reviews),
                          businesses=business_features(businesses, checkins, tips, photos,
-                                                      reviews, k=k))
+                                                      reviews, pca, k))
 
 
 def design_matrix(rows: DataFrame, feats: FeatureTables, label: str | None = None) -> DataFrame:

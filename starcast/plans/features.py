@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators import features as feat
 from starcast.operators import latest as latest_ops
+from starcast.operators.categories import CategoryPCA
 from starcast.operators.model import assemble_features as _assemble
 from starcast.session import work_dir
 from starcast.sources.tables import as_tables
@@ -25,11 +26,11 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def persisted_feature_tables(spark: SparkSession, base_dir: str, out_dir: str,
-                             k: int = 8) -> feat.FeatureTables:
+                             k: int = 8, pca: CategoryPCA | None = None) -> feat.FeatureTables:
     """Build codes and both feature tables from ``base_dir`` and write them to ``out_dir``."""
     t = as_tables(spark, base_dir)
     built = feat.build_feature_tables(t.ratings, t.pairs, t.businesses, t.users, t.checkins,
-                                      t.tips, t.photos, t.reviews, k=k)
+                                      t.tips, t.photos, t.reviews, k, pca)
     return feat.FeatureTables(codes=write_table(built.codes, f"{out_dir}/codes"),
                               users=write_table(built.users, f"{out_dir}/user_features"),
                               businesses=write_table(built.businesses,

@@ -22,6 +22,8 @@ from starcast.functions.columns import clamp_stars
 from starcast.operators import evaluation
 from starcast.operators import features as feat
 from starcast.operators import model as mdl
+from starcast.operators.categories import fit_category_pca
+from starcast.operators.refresh import load_pca, save_pca
 from starcast.plans.features import persisted_feature_tables, write_table
 from starcast.session import work_dir
 from starcast.sources.predictions_csv import (read_predictions_by_header,
@@ -79,13 +81,17 @@ def predict_ratings_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_model(spark: SparkSession, base_dir: str, model_dir: str,
                 params: mdl.BoosterParams | None = None) -> DataFrame:
-    """Fit on all ratings; save the model, its id codes and fills under ``model_dir``.
+    """Fit on all ratings; save the model with all it needs under ``model_dir``.
+
+    That is the pipeline with its fills, the id codes and the category components.
 
     Returns one row (n_rows, train_rmse, baseline_rmse).
     """
     params = params or mdl.BoosterParams()
     t = as_tables(spark, base_dir)
-    feats = persisted_feature_tables(spark, base_dir, f"{model_dir}/features")
+    pca = fit_category_pca(t.businesses)
+    save_pca(spark, pca, f"{model_dir}/category_pca")
+    feats = persisted_feature_tables(spark, base_dir, f"{model_dir}/features", pca=pca)
     train = feat.training_matrix(t.ratings, feats)
     model = mdl.fit_rating_model(train, params)
     mdl.save_model(model, feats.codes, params, model_dir)
@@ -102,19 +108,22 @@ def train_rating_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_with_saved_model(spark: SparkSession, base_dir: str, model_dir: str,
                            out_dir: str) -> DataFrame:
-    """Score pairs with a saved model, its saved codes and fills; never refits.
+    """Score pairs with a saved model, its codes, fills and category components.
+
+    Nothing is fitted again.
 
     Feature tables are rebuilt from the current side tables; ids unknown to
     the saved codes get a null code, which the saved fills replace.
     """
     model, codes, _ = mdl.load_model(spark, model_dir)
+    pca = load_pca(spark, f"{model_dir}/category_pca")
     t = as_tables(spark, base_dir)
     feats = feat.FeatureTables(
         codes=codes,
         users=write_table(feat.user_features(t.users, t.tips, t.reviews),
                           f"{out_dir}/user_features"),
         businesses=write_table(feat.business_features(t.businesses, t.checkins, t.tips,
-                                                      t.photos, t.reviews),
+                                                      t.photos, t.reviews, pca),
                                f"{out_dir}/business_features"))
     scored = mdl.score(model, feat.scoring_matrix(t.pairs, feats))
     predictions = write_table(_clamped(scored), f"{out_dir}/predictions")

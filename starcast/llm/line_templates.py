@@ -2,10 +2,9 @@
 
 A line walks a tree of fixed depth: its number of tokens, then its leading tokens;
 the leaf holds its template, in which every field with a digit (dates, numbers,
-addresses, keys) is generalised to one sign. A template is boilerplate if it recurs
-between many different neighbours. Copies of a document repeat its lines between the
-same neighbours, so they don't make its text boilerplate. Only DataFrame functions are
-used.
+addresses, keys) is generalised to one sign. A template is boilerplate if it recurs in
+many different documents. Copies of a document count as one, so they don't make its
+text boilerplate. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -14,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.components import stored
+from starcast.llm.copy_groups import copy_groups
 
 LEADING_TOKENS = 2
-MIN_PLACES = 10
-MIN_SHARE = 0.25
+MIN_DOCUMENTS = 10
 
 # A field begins after a blank; whether it has a digit is seen in one look ahead.
 FIELD = r"(?<!\S)(?=[^\s0-9]*+[0-9])\S++"
@@ -39,23 +38,22 @@ def leaf_of(template: Column, leading_tokens: int = LEADING_TOKENS) -> Column:
     return F.when(template != "", F.xxhash64(tokens, leading, template))
 
 
-def recurring_leaves(lines: DataFrame, min_places: int = MIN_PLACES,
-                     min_share: float = MIN_SHARE) -> DataFrame:
-    """Leaves of ``lines`` (id, leaf, before, after) that are boilerplate: (leaf, first_id).
+def recurring_leaves(lines: DataFrame, groups: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """Leaves of ``lines`` (id, leaf) that are boilerplate: (leaf, first_id).
 
-    A place is a pair of neighbours. At least ``min_places`` are needed, and
-    ``min_share`` of the leaf's lines: a large group of copies with a few edits has many
-    lines but few places.
+    ``groups`` (id, copy_group) names the copies; at least ``min_documents`` groups must
+    have the leaf.
     """
-    places = lines.groupBy("leaf", "before", "after").agg(F.count("*").alias("n"), F.min("id").alias("first_id"))
-    return (places.groupBy("leaf")
-            .agg(F.count("*").alias("places"), F.sum("n").alias("n"), F.min("first_id").alias("first_id"))
-            .where((F.col("places") >= min_places) & (F.col("places") >= F.col("n") * min_share))
-            .select("leaf", "first_id"))
+    shared = lines.groupBy("leaf").agg(F.count("*").alias("n"), F.min("id").alias("first_id"))
+    shared = stored(shared.where(F.col("n") >= min_documents).select("leaf", "first_id"), "shared-leaves")
+    return (lines.join(shared, "leaf").join(groups, "id").groupBy("leaf", "copy_group")
+            .agg(F.min("first_id").alias("first_id"))
+            .groupBy("leaf").agg(F.count("*").alias("documents"), F.min("first_id").alias("first_id"))
+            .where(F.col("documents") >= min_documents).select("leaf", "first_id"))
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         min_places: int = MIN_PLACES, min_share: float = MIN_SHARE) -> DataFrame:
+                         min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """All columns of ``docs``, with boilerplate lines cut from the text, and
     n_lines and n_dropped_lines (which replace columns of those names).
 
@@ -68,11 +66,10 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     leaves = docs.select(F.col(id_col).alias("id"), F.transform(F.transform(lines, lambda x: template_of(x)), lambda x: leaf_of(x)).alias("leaves"))
     # the outer form, as a filter on the other's input would make all templates twice
     at = F.posexplode_outer("leaves").alias("line", "leaf")
-    placed = (leaves.where("id is not null").select("id", "leaves", at).where("leaf is not null")
-              .select("id", "line", "leaf", F.get("leaves", F.col("line") - 1).alias("before"),
-                      F.get("leaves", F.col("line") + 1).alias("after")))
-    placed = stored(placed, "line-leaves")
-    dropped = (placed.join(recurring_leaves(placed, min_places, min_share), "leaf")
+    placed = stored(leaves.where("id is not null").select("id", at).where("leaf is not null"), "line-leaves")
+    groups = stored(copy_groups(docs, id_col, text_col), "copy-groups")
+    recurring = stored(recurring_leaves(placed, groups, min_documents), "recurring-leaves")
+    dropped = (placed.join(recurring, "leaf")
                .where("id != first_id").groupBy(F.col("id").alias("dropped_from"))
                .agg(F.collect_set("line").alias("dropped")))
     joined = docs.drop("n_lines", "n_dropped_lines").join(

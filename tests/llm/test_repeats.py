@@ -85,6 +85,26 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert found[900].text is None and found[901].text == ""
 
 
+def test_blocks_of_boilerplate_go_and_edited_copies_stay(spark):
+    draw = random.Random(12)
+
+    def words(n: int) -> list[str]:
+        return [f"w{draw.randrange(5000)}".translate(str.maketrans("0123456789", "abcdefghij")) for _ in range(n)]
+
+    block = "Follow us for more\nAll rights reserved\n\nBack to top\n"
+    rows = [(i, f"{' '.join(words(40))}\n{block}\n{' '.join(words(40))}") for i in range(40)]
+    original = [words(12) for _ in range(10)]
+    for i in range(40):  # copies of one text, each with two lines changed in a word
+        lines = [list(line) for line in original]
+        for line in draw.sample(lines, 2):
+            line[draw.randrange(12)] = words(1)[0]
+        rows.append((100 + i, "\n".join(map(" ".join, lines))))
+    found = {r.doc_id: r for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[0].n_dropped_lines == 0
+    assert all(found[i].n_dropped_lines == 3 for i in range(1, 40))
+    assert all(found[100 + i].text == rows[40 + i][1] for i in range(40))
+
+
 def test_leaks_with_edits(spark):
     item = "What is the capital city of the country that lies north of the sea?"
     docs = [(1, f"noise {item} noise"), (2, item.upper().replace("CAPITAL", "CAPTAL")), (3, "What is the capital?"),

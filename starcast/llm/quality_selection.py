@@ -8,9 +8,9 @@ number of documents whose weight passes the threshold calibrated on held-out lab
 so the corpus itself sets how many stay.
 
 N-grams are single words, word pairs and signs: what is left of a run of characters
-without its small letters and digits, so that they tell its form. An n-gram counts as
-equally likely in both models where their frequencies differ by less
-than ``MIN_RATIO`` or by what chance explains.
+without its small letters and digits, so that they tell its form. Log ratios are smoothed
+and shrink as the evidence for them does, so a few labels already give rare words a
+weight, and words that chance explains get none.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ from starcast.llm.components import stored
 
 BUCKETS = 1 << 18
 SAMPLE_ROWS = 20_000  # labelled documents that the models are fitted on, at most
-MIN_RATIO = 4.0
-MIN_DEVIATIONS = 6.0
+CHANCE = 8.0  # deviance that the most telling of many n-grams reach by chance
+FOLDS = 5
 TEMPERATURE = 0.05
 SEED = 11
 WANTED_LABELS = "quality = 1 and toxic = 0"
@@ -69,17 +69,18 @@ class ImportanceModel:
 
 
 def log_ratios(wanted: np.ndarray, other: np.ndarray, n_wanted: int, n_other: int) -> np.ndarray:
-    """Log of target over raw probability by bucket, 0 where they hardly differ.
+    """Smoothed log of target over raw probability by bucket, shrunk by its evidence.
 
-    Ratios above one count as one: however much good prose a document has, it doesn't
-    make up for what marks unwanted text.
+    The evidence is the deviance of a bucket's counts from an even spread over all
+    documents; the share of it that chance explains is taken off the ratio. Ratios above
+    one count as one: however much good prose a document has, it doesn't make up for what
+    marks unwanted text.
     """
-    p, q = (wanted + 0.5) / (n_wanted + 1), (other + 0.5) / (n_other + 1)
-    both = (wanted + other + 1) / (n_wanted + n_other + 2)
-    deviation = np.sqrt(both * (1 - both) * (1 / max(n_wanted, 1) + 1 / max(n_other, 1)))
-    ratio = np.log(p / q)
-    told = (np.abs(ratio) >= math.log(MIN_RATIO)) & (np.abs(p - q) >= MIN_DEVIATIONS * deviation)
-    return np.where(told, np.minimum(ratio, 0.0), 0.0)
+    ratio = np.log((wanted + 0.5) / (n_wanted + 1) * (n_other + 1) / (other + 0.5))
+    both, total = np.maximum(wanted + other, 1), n_wanted + n_other
+    deviance = 2 * sum(n * np.log(np.maximum(n, 1) * total / (both * max(of, 1)))
+                       for n, of in ((wanted, n_wanted), (other, n_other)))
+    return np.minimum(ratio, 0.0) * np.maximum(0.0, 1 - CHANCE / np.maximum(deviance, CHANCE))
 
 
 def score_texts(docs: DataFrame, ratios: np.ndarray, id_col: str = "doc_id", text_col: str = "text",
@@ -108,48 +109,57 @@ def fit_importance_model(docs: DataFrame, labels: DataFrame, wanted: Column, id_
     """Fit both models on at most ``sample_rows`` labelled documents, drawn by id hash.
 
     ``wanted`` is a condition over ``labels``; rows where it or the id is null are left
-    out. Near copies in the sample count once, or their words would mark other texts. A
-    fifth of the sample is held out to place the threshold. With one class missing every document weighs 0 and passes.
+    out. Near copies in the sample count once, or their words would mark other texts. The
+    threshold is placed by the weights that each fifth of the sample gets from a model of
+    the rest, so that few labels suffice. With one class missing every document weighs 0
+    and passes.
     """
     sample = (labels.select(F.col(id_col).alias("sampled"), wanted.alias("wanted")).na.drop()
               .dropDuplicates(["sampled"])
-              .withColumn("draw", F.xxhash64("sampled", F.lit(SEED))).orderBy("draw", "sampled").limit(sample_rows)
-              .select("sampled", "wanted", (F.pmod("draw", F.lit(5)) == 0).alias("held_out")))
-    labelled = stored(docs.join(F.broadcast(sample), F.col(id_col) == F.col("sampled"))
-                      .select("sampled", F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
-                              "wanted", "held_out"), "labelled-texts")
+              .orderBy(F.xxhash64("sampled", F.lit(SEED)), "sampled").limit(sample_rows))
+    texts = (docs.join(F.broadcast(sample), F.col(id_col) == F.col("sampled"))
+             .select("sampled", F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"), "wanted"))
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, BUCKETS + 1), np.int64)  # the last place counts documents
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in row_slices(whole, "text"):
-                for text, kind in zip(batch["text"].to_pylist(), batch["wanted"].to_pylist()):
-                    counts[int(kind), ngram_buckets(text)] += 1
-                    counts[int(kind), BUCKETS] += 1
-        kind, bucket = np.nonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(kind), pa.array(bucket), pa.array(counts[kind, bucket])],
-                                         ["kind", "bucket", "n"])
+                marks = zip(*map(copy_marks, batch["text"].to_pylist()))
+                yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, marks)],
+                                                 [*batch.schema.names, "mark_1", "mark_2"])
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    marked = T.StructType([*texts.schema, T.StructField("mark_1", T.LongType()), T.StructField("mark_2", T.LongType())])
+    # by a mark, so that copies are held out together
+    labelled = stored(texts.mapInArrow(mark, marked)
+                      .withColumn("fold", F.pmod(F.xxhash64("mark_1"), F.lit(FOLDS))), "labelled-texts")
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((FOLDS, 2, BUCKETS + 1), np.int32)  # the last place counts documents
         for whole in batches:
             for batch in row_slices(whole, "text"):
-                marks = zip(*map(copy_marks, batch["text"].to_pylist()))
-                yield pa.RecordBatch.from_arrays([batch["text"], batch["wanted"], *map(pa.array, marks)],
-                                                 ["text", "wanted", "mark_1", "mark_2"])
-
-    tallied = (labelled.where("not held_out").select("text", "wanted")
-               .mapInArrow(mark, "text binary, wanted boolean, mark_1 long, mark_2 long")
-               .dropDuplicates(["wanted", "mark_1"]).dropDuplicates(["wanted", "mark_2"])
-               .select("text", "wanted")
-               .mapInArrow(tally, "kind long, bucket long, n long")
-               .groupBy("kind", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros((2, BUCKETS + 1))
-    counts[tallied["kind"], tallied["bucket"]] = tallied["n"]
-    if not counts[:, BUCKETS].all():
+                for text, kind, fold in zip(*(batch[c].to_pylist() for c in ("text", "wanted", "fold"))):
+                    counts[fold, int(kind), ngram_buckets(text)] += 1
+                    counts[fold, int(kind), BUCKETS] += 1
+        found = np.nonzero(counts)
+        yield pa.RecordBatch.from_arrays([*map(pa.array, found), pa.array(counts[found].astype(np.int64))],
+                                         ["fold", "kind", "bucket", "n"])
+
+    tallied = (labelled.dropDuplicates(["wanted", "mark_1"]).dropDuplicates(["wanted", "mark_2"])
+               .select("text", "wanted", "fold")
+               .mapInArrow(tally, "fold long, kind long, bucket long, n long")
+               .groupBy("fold", "kind", "bucket").agg(F.sum("n").alias("n")).toPandas())
+    counts = np.zeros((FOLDS, 2, BUCKETS + 1))
+    counts[tallied["fold"], tallied["kind"], tallied["bucket"]] = tallied["n"]
+    total = counts.sum(axis=0)
+    if not total[:, BUCKETS].all():
         return ImportanceModel(np.zeros(BUCKETS), 0.0)
-    ratios = log_ratios(counts[1, :-1], counts[0, :-1], int(counts[1, -1]), int(counts[0, -1]))
-    held = score_texts(labelled.where("held_out"), ratios, "sampled", also=("wanted",)).toPandas()
-    return ImportanceModel(ratios, best_threshold(held["log_weight"].to_numpy(), held["wanted"].to_numpy(bool)))
+
+    def ratios(n: np.ndarray) -> np.ndarray:
+        return log_ratios(n[1, :-1], n[0, :-1], int(n[1, -1]), int(n[0, -1]))
+
+    held = [score_texts(labelled.where(F.col("fold") == fold), ratios(total - counts[fold]), "sampled", also=("wanted",))
+            .select("log_weight", "wanted").toPandas() for fold in range(FOLDS)]
+    weights, kinds = (np.concatenate([h[c].to_numpy() for h in held]) for c in ("log_weight", "wanted"))
+    return ImportanceModel(ratios(total), best_threshold(weights.astype(float), kinds.astype(bool)))
 
 
 def best_threshold(weights: np.ndarray, wanted: np.ndarray) -> float:

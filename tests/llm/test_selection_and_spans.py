@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from starcast.llm.personal_data import KINDS, base_spans, find_personal_data, span_text
@@ -81,6 +82,23 @@ def test_selection_keeps_good_texts(spark):
     assert len(kept) == 1602
 
 
+@pytest.mark.parametrize("n_labels", [60, 400])
+def test_few_labels_reject_rare_insults(spark, n_labels):
+    draw = random.Random(13)
+    words, insults = [f"w{i}" for i in range(2000)], ["vile", "rotten", "filthy", "nasty"]
+
+    def text(i: int) -> str:  # made-up insults in every sixth text
+        return " ".join(draw.choices(words, k=60) + draw.sample(insults, 3) * (i % 6 == 0))
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(1000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 6 != 0) for i in range(n_labels)], "doc_id long, good boolean")
+    model = fit_importance_model(docs, labels, F.col("good"))
+    kept = {r.doc_id: r.kept for r in select_by_importance(docs, model).collect()}
+    unseen = range(n_labels, 1000)
+    assert not any(kept[i] for i in unseen if i % 6 == 0)
+    assert sum(kept[i] for i in unseen if i % 6) >= 0.95 * sum(i % 6 != 0 for i in unseen)
+
+
 def test_kth_largest(spark):
     values = [random.Random(10).gauss(0, 5) for _ in range(3000)] + [1.5] * 50
     frame = spark.createDataFrame([(v,) for v in values], "v double")

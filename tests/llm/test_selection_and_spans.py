@@ -6,7 +6,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.llm.personal_data import KINDS, base_spans, find_personal_data, span_text
+from starcast.llm.personal_data import (
+    KINDS, SEED, base_spans, find_personal_data, lowest_threshold, select_candidates, span_text)
 from starcast.llm.quality_selection import fit_importance_model, kth_largest, select_by_importance
 
 PLAIN = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -60,6 +61,23 @@ def test_trees_add_tokens_and_keep_base_spans(spark):
     assert not any(by_id[i].extra or by_id[i].base for i in (*range(0, 400, 2), None, 1000))
 
 
+def test_a_very_common_candidate_leaves_room_for_others(spark):
+    draw = random.Random(14)
+    # Made-up keys and room numbers.
+    rows = [(f"{draw.getrandbits(128):032x}", "token = ", False) for _ in range(300)]
+    rows += [(f"room{i}-{draw.randint(10, 99)}", "see ", False) for i in range(1000, 1300)]
+    frame = spark.createDataFrame(rows, "match string, before string, in_base boolean")
+    first = frame.where("before = 'see '").orderBy(F.xxhash64("match", "before", F.lit(SEED))).limit(1)
+    common = first.crossJoin(spark.range(2000)).drop("id")
+    found = select_candidates(frame.union(common), sample_rows=600).collect()
+    assert {r.match for r in found} == {r[0] for r in rows[:300]}
+
+
+def test_threshold_passes_over_a_poor_top_level():
+    assert lowest_threshold([(99, 0, 1), (90, 60, 60), (50, 0, 30)], 0.95) == 0.9
+    assert lowest_threshold([(99, 1, 2)], 0.95) > 1
+
+
 def test_selection_keeps_good_texts(spark):
     draw = random.Random(9)
     words = [f"w{i}" for i in range(300)]

@@ -139,16 +139,18 @@ def fit_importance_model(docs: DataFrame, labels: DataFrame, wanted: Column, id_
                 for text, kind, fold in zip(*(batch[c].to_pylist() for c in ("text", "wanted", "fold"))):
                     counts[fold, int(kind), ngram_buckets(text)] += 1
                     counts[fold, int(kind), BUCKETS] += 1
-        found = np.nonzero(counts)
-        yield pa.RecordBatch.from_arrays([*map(pa.array, found), pa.array(counts[found].astype(np.int64))],
-                                         ["fold", "kind", "bucket", "n"])
+        counts = counts.ravel()
+        place = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), pa.array(counts[place])], ["place", "n"])
 
     tallied = (labelled.dropDuplicates(["wanted", "mark_1"]).dropDuplicates(["wanted", "mark_2"])
                .select("text", "wanted", "fold")
-               .mapInArrow(tally, "fold long, kind long, bucket long, n long")
-               .groupBy("fold", "kind", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros((FOLDS, 2, BUCKETS + 1))
-    counts[tallied["fold"], tallied["kind"], tallied["bucket"]] = tallied["n"]
+               .mapInArrow(tally, "place int, n int")
+               .groupBy("place").agg(F.sum("n").cast("int").alias("n")).toArrow())
+    counts = np.zeros(FOLDS * 2 * (BUCKETS + 1), np.int32)
+    counts[tallied["place"].to_numpy()] = tallied["n"].to_numpy()
+    del tallied
+    counts = counts.reshape(FOLDS, 2, BUCKETS + 1)
     total = counts.sum(axis=0)
     if not total[:, BUCKETS].all():
         return ImportanceModel(np.zeros(BUCKETS), 0.0)

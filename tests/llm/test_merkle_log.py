@@ -13,7 +13,7 @@ def digest(text):
     return sha256(text.encode()).hexdigest()
 
 
-def levels(nodes):
+def tree_over(nodes):
     out = [nodes]
     while len(out[-1]) > 1:
         out.append([digest("".join(out[-1][i:i + 8])) for i in range(0, len(out[-1]), 8)])
@@ -22,7 +22,7 @@ def levels(nodes):
 
 @pytest.mark.parametrize("count", [1, 2, 7, 8, 9, 64, 65, 71, 512, 600])
 def test_positions_follow_from_level_and_index(count):
-    tree = levels([digest(str(i)) for i in range(count)])
+    tree = tree_over([digest(str(i)) for i in range(count)])
     log = append_subtree(tree[0], len(tree) - 1)
     assert len(log) == sum(map(len, tree))
     for level, nodes in enumerate(tree):
@@ -54,8 +54,8 @@ def test_every_row_is_proven_by_its_siblings(spark, levels):
     for r in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
         leaves.setdefault(r[2], []).append((r, digest("".join(map(field, r)))))
     names = sorted(leaves, key=lambda k: (k is not None, (k or "").encode()))
-    trees = {k: levels([d for _, d in leaves[k]]) for k in names}
-    top = levels([trees[k][-1][0] for k in names])
+    trees = {k: tree_over([d for _, d in leaves[k]]) for k in names}
+    top = tree_over([trees[k][-1][0] for k in names])
     expected = []
     for at, k in enumerate(names):
         for i, (r, leaf) in enumerate(leaves[k]):

@@ -12,6 +12,7 @@ S = T.StringType()
 L = T.LongType()
 D = T.DoubleType()
 TS = T.TimestampType()
+WRITTEN = T.TimestampNTZType()      # moments as the source wrote them, in no time zone
 
 
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -41,9 +42,9 @@ CHECKINS = _struct(("business_id", S), ("time", T.MapType(S, L)), ("line_no", L)
 
 REVIEWS = _struct(
     ("review_id", S), ("user_id", S), ("business_id", S), ("stars", D), ("useful", L),
-    ("funny", L), ("cool", L), ("text", S), ("date", TS), ("loaded_at", TS))
+    ("funny", L), ("cool", L), ("text", S), ("date", WRITTEN), ("loaded_at", WRITTEN))
 
-TIPS = _struct(("user_id", S), ("business_id", S), ("text", S), ("date", TS),
+TIPS = _struct(("user_id", S), ("business_id", S), ("text", S), ("date", WRITTEN),
                ("compliment_count", L))
 
 PHOTOS = _struct(("photo_id", S), ("business_id", S), ("caption", S), ("label", S))

@@ -7,10 +7,9 @@ watermark. Counts per (business_id, day) keep late rows out of ``n`` and
 report them in ``n_late``. Redelivered reviews (same review_id) count once.
 
 ``daily_review_counts`` computes this exactly for a whole table. The
-per-row watermark is a prefix maximum over ``loaded_at``; it is computed
-without a global single-partition window: rows are range-partitioned by
-``loaded_at``, each partition's maximum feeds a prefix over the (few)
-partitions, and a window inside each partition handles the rest.
+watermark belongs to a moment of loading: the largest date per distinct
+``loaded_at`` is accumulated over these moments (``operators.running``) and
+joined back to the reviews.
 
 ``start_exact_daily_counts_stream`` runs the same definition as a stream of
 review files: the largest date seen so far is the only state carried
@@ -26,49 +25,30 @@ rows dropped as too late are counted in the query progress.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.operators.running import totals_before
 from starcast.operators.upsert import path_exists
-from starcast.session import materialize
 from starcast.sources.schemas import REVIEWS
 from starcast.sources.tables import Tables
 
 
-def late_flags(reviews: DataFrame, allowance_hours: float = 72.0,
-               num_partitions: int | None = None, prior_max=None,
-               checkpoint: bool = True) -> DataFrame:
+def late_flags(reviews: DataFrame, allowance_hours: float = 72.0, prior_max=None) -> DataFrame:
     """Distinct reviews with ``watermark`` and ``late``.
 
     ``prior_max`` is the largest date of reviews loaded before all of these
-    (the state a stream carries from earlier micro-batches), or None. The
-    range-partitioned copy is checkpointed unless ``checkpoint`` is False,
-    as in a micro-batch, whose input is one fixed cached file.
+    (the state a stream carries from earlier micro-batches), or None.
     """
-    spark = reviews.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Redelivered reviews are identical rows: keep one of each.
     once = reviews.select("review_id", "business_id", "date", "loaded_at").distinct()
-    ranged = (once.repartitionByRange(n, "loaded_at")
-              .withColumn("_pid", F.spark_partition_id()))
-    # In a micro-batch both uses of ``ranged`` sit in one plan, which reuses
-    # the range exchange, so nothing needs caching.
-    ranged = materialize(ranged) if checkpoint else ranged
-    # One row per partition: the largest date of every earlier partition.
-    part_max = ranged.groupBy("_pid").agg(F.max("date").alias("_pmax"))
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = part_max.select("_pid", F.max("_pmax").over(earlier).alias("_before"))
-    order = F.unix_micros("loaded_at")
-    inside = (Window.partitionBy("_pid").orderBy(order)
-              .rangeBetween(Window.unboundedPreceding, -1))
+    loads = once.groupBy("loaded_at").agg(F.max("date").alias("latest"))
+    before = totals_before(loads, [], ["loaded_at"], {"earlier": ("max", "latest")})
     allowance = F.expr(f"INTERVAL {int(round(allowance_hours * 3600))} SECONDS")
-    prior = F.lit(prior_max).cast("timestamp")
-    flagged = (ranged.join(F.broadcast(prefix), "_pid", "left")
-               .withColumn("_within", F.max("date").over(inside))
-               .withColumn("watermark", F.greatest(prior, "_before", "_within") - allowance))
-    return (flagged.withColumn("late", F.coalesce(F.col("date") < F.col("watermark"),
-                                                  F.lit(False)))
-            .drop("_pid", "_before", "_within"))
+    prior = F.lit(prior_max).cast("timestamp_ntz")
+    return (once.join(before.select("loaded_at", (F.greatest(prior, "earlier") - allowance).alias("watermark")),
+                      "loaded_at")
+            .withColumn("late", F.coalesce(F.col("date") < F.col("watermark"), F.lit(False))))
 
 
 def daily_review_counts(reviews: DataFrame, allowance_hours: float = 72.0) -> DataFrame:
@@ -112,7 +92,8 @@ def daily_review_counts_stream(spark: SparkSession, landing_dir: str, checkpoint
     """
     stream = (spark.readStream.schema(REVIEWS).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(landing_dir))
-    counts = (stream.withWatermark("date", f"{allowance_hours} hours")
+    # Spark's watermark needs a timestamp with a zone; days are then read back in the same zone.
+    counts = (stream.withColumn("date", F.col("date").cast("timestamp")).withWatermark("date", f"{allowance_hours} hours")
               .dropDuplicatesWithinWatermark(["review_id"])
               .groupBy("business_id", F.window("date", "1 day").alias("w"))
               .agg(F.count(F.lit(1)).alias("n"))
@@ -121,7 +102,7 @@ def daily_review_counts_stream(spark: SparkSession, landing_dir: str, checkpoint
             .option("checkpointLocation", checkpoint).start())
 
 
-_COMMITS = "batch_id bigint, attempt string, max_date timestamp"
+_COMMITS = "batch_id bigint, attempt string, max_date timestamp_ntz"
 
 
 def _committed(spark: SparkSession, store: str) -> DataFrame:
@@ -131,14 +112,24 @@ def _committed(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(_COMMITS).parquet(path)
 
 
+def _summed(counts: DataFrame) -> DataFrame:
+    return (counts.groupBy("business_id", "day")
+            .agg(F.sum("n").cast("long").alias("n"), F.sum("n_late").cast("long").alias("n_late")))
+
+
+def _of_committed(spark: SparkSession, store: str, table: str, commits: DataFrame) -> DataFrame:
+    return spark.read.parquet(f"{store}/{table}").join(commits.select("batch_id", "attempt"),
+                                                       ["batch_id", "attempt"], "left_semi")
+
+
 def exact_counts(spark: SparkSession, store: str) -> DataFrame:
     """(business_id, day, n, n_late) summed over the committed micro-batches."""
-    commits = _committed(spark, store).select("batch_id", "attempt")
-    counts = spark.read.parquet(f"{store}/counts").join(commits, ["batch_id", "attempt"],
-                                                        "left_semi")
-    return (counts.groupBy("business_id", "day")
-            .agg(F.sum("n").cast("long").alias("n"), F.sum("n_late").cast("long")
-                 .alias("n_late")))
+    return _summed(_of_committed(spark, store, "counts", _committed(spark, store)))
+
+
+def closed_days(spark: SparkSession, store: str) -> DataFrame:
+    """(business_id, day, n) of the days that the watermark has passed, each once and final."""
+    return _of_committed(spark, store, "closed", _committed(spark, store)).select("business_id", "day", "n")
 
 
 def start_exact_daily_counts_stream(spark: SparkSession, landing_dir: str, store: str,
@@ -155,15 +146,15 @@ def start_exact_daily_counts_stream(spark: SparkSession, landing_dir: str, store
     later file counts once. Each batch appends its
     per-(business, day) counts under a fresh attempt id and then commits; a
     replayed batch that already committed is skipped. Days whose end the
-    watermark has passed are appended to ``closed`` with their final ``n``
-    (later rows for them are all late and only raise ``n_late``).
+    watermark has passed are written with their final ``n`` under the same
+    attempt (later rows for them are all late and only raise ``n_late``), so
+    a stop at any point neither loses nor repeats a closed day.
     """
     stream = (spark.readStream.schema(REVIEWS).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(landing_dir))
     allowance = F.expr(f"INTERVAL {int(round(allowance_hours * 3600))} SECONDS")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        import datetime as _dt
         import uuid as _uuid
         commits = _committed(spark, store)
         if commits.where(F.col("batch_id") == batch_id).count():
@@ -171,38 +162,29 @@ def start_exact_daily_counts_stream(spark: SparkSession, landing_dir: str, store
         prior = commits.where(F.col("batch_id") < batch_id).agg(F.max("max_date")).first()[0]
         df = df.select("review_id", "business_id", "date", "loaded_at")
         if path_exists(spark, f"{store}/seen"):
-            seen = spark.read.parquet(f"{store}/seen").join(
-                commits.select("batch_id", "attempt"), ["batch_id", "attempt"], "left_semi")
-            df = df.join(seen.select("review_id"), "review_id", "left_anti")
+            df = df.join(_of_committed(spark, store, "seen", commits).select("review_id"), "review_id", "left_anti")
+        attempt = "a" + _uuid.uuid4().hex
+
+        def write(rows: DataFrame, table: str) -> None:
+            (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt))
+             .write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{store}/{table}"))
+
         df = df.persist()
         batch_max = df.agg(F.max("date")).first()[0]
-        flagged = late_flags(df, allowance_hours, prior_max=prior, checkpoint=False)
-        attempt = "a" + _uuid.uuid4().hex
-        (df.select("review_id").distinct()
-         .withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .withColumn("attempt", F.lit(attempt))
-         .write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{store}/seen"))
-        (flagged.groupBy("business_id", F.to_date("date").alias("day"))
-         .agg(F.count(F.when(~F.col("late"), F.lit(1))).alias("n"),
-              F.count(F.when(F.col("late"), F.lit(1))).alias("n_late"))
-         .withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .withColumn("attempt", F.lit(attempt))
-         .write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{store}/counts"))
+        write(df.select("review_id").distinct(), "seen")
+        write(late_flags(df, allowance_hours, prior_max=prior).groupBy("business_id", F.to_date("date").alias("day"))
+              .agg(F.count(F.when(~F.col("late"), F.lit(1))).alias("n"),
+                   F.count(F.when(F.col("late"), F.lit(1))).alias("n_late")), "counts")
         df.unpersist()
         new_max = max([d for d in (prior, batch_max) if d is not None], default=None)
-        spark.createDataFrame([(batch_id, attempt, new_max)], _COMMITS) \
-            .write.mode("append").parquet(f"{store}/commits")
-        if new_max is None:
-            return
-        before = F.lit(prior).cast("timestamp") - allowance
-        now = F.lit(new_max).cast("timestamp") - allowance
-        day_end = F.to_timestamp(F.date_add("day", 1))
-        closing = exact_counts(spark, store).where(
-            (day_end <= now) & (F.lit(prior).isNull() | (day_end > before)))
-        (closing.select("business_id", "day", "n")
-         .withColumn("closed_by", F.lit(batch_id).cast("long"))
-         .withColumn("closed_at", F.lit(_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)))
-         .write.mode("append").parquet(f"{store}/closed"))
+        done = spark.createDataFrame([(batch_id, attempt, new_max)], _COMMITS)
+        before = F.lit(prior).cast("timestamp_ntz") - allowance
+        now = F.lit(new_max).cast("timestamp_ntz") - allowance
+        day_end = F.date_add("day", 1).cast("timestamp_ntz")
+        counted = _summed(_of_committed(spark, store, "counts", commits.unionByName(done)))
+        write(counted.where((day_end <= now) & (F.lit(prior).isNull() | (day_end > before)))
+              .select("business_id", "day", "n"), "closed")
+        done.write.mode("append").parquet(f"{store}/commits")
 
     writer = (stream.writeStream.foreachBatch(batch)
               .option("checkpointLocation", checkpoint))

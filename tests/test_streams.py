@@ -8,7 +8,9 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from sql_compare import assert_matches_sql
 
 from starcast.operators.activity import review_votes_by_business
 from starcast.sources import schemas
@@ -81,7 +83,7 @@ def test_daily_counts_flag_rows_behind_the_watermark(spark):
 
 def test_daily_counts_stream_emits_closed_days(spark):
     run = tempfile.mkdtemp(prefix="starcast-daily-")
-    for pos, batch in enumerate(BATCHES):
+    for pos, batch in enumerate(_closing_batches()):
         _write_batch(spark, batch, f"{run}/landing", pos)
     name = "daily_counts_" + run.rsplit("-", 1)[-1].replace("/", "_")
     query = review_counts.daily_review_counts_stream(spark, f"{run}/landing", f"{run}/ckpt",
@@ -89,8 +91,8 @@ def test_daily_counts_stream_emits_closed_days(spark):
     query.processAllAvailable()
     query.stop()
     got = spark.table(name).where(F.col("business_id") == "b1").collect()
-    assert {(r["day"], r["n"]) for r in got} <= {(dt.date(2020, 1, 1), 1),
-                                                 (dt.date(2020, 1, 2), 1)}
+    assert {(r["day"], r["n"]) for r in got} == {(dt.date(2020, 1, 1), 2), (dt.date(2020, 1, 2), 1),
+                                                 (dt.date(2020, 1, 4), 1)}
 
 
 def test_exact_daily_counts_stream_restarts_to_the_batch_result(spark):
@@ -104,6 +106,45 @@ def test_exact_daily_counts_stream_restarts_to_the_batch_result(spark):
     everything = spark.createDataFrame([r for b in BATCHES for r in b], schemas.REVIEWS)
     expected = review_counts.daily_review_counts(everything)
     assert _sorted(got) == _sorted(expected.select(*got.columns))
-    closed = spark.read.parquet(f"{store}/closed").select("business_id", "day", "n").collect()
-    final = {(r["business_id"], r["day"]): r["n"] for r in got.collect()}
-    assert all(final[(r["business_id"], r["day"])] == r["n"] for r in closed)
+
+
+def _closing_batches():
+    late = [_review("r6", "b1", (0, 0, 0), D(2020, 1, 1, 9), D(2020, 1, 9, 5)),
+            _review("r7", "b2", (0, 0, 0), D(2020, 1, 9), D(2020, 1, 9, 6))]
+    return [*BATCHES, late, [_review("r8", "b1", (0, 0, 0), D(2020, 1, 20), D(2020, 1, 20))]]
+
+
+def test_closed_days_survive_a_stop_before_the_commit(spark, monkeypatch):
+    run = tempfile.mkdtemp(prefix="starcast-closed-")
+    landing, store, ckpt = f"{run}/landing", f"{run}/store", f"{run}/ckpt"
+    for pos, batch in enumerate(_closing_batches()):
+        _write_batch(spark, batch, landing, pos)
+    whole, calls = review_counts._summed, []
+
+    def stopped(counts):
+        calls.append(1)
+        if len(calls) == 5:        # the last batch has written its counts, but no closed days
+            raise RuntimeError("stopped for the test")
+        return whole(counts)
+
+    monkeypatch.setattr(review_counts, "_summed", stopped)
+    with pytest.raises(Exception, match="stopped for the test"):
+        review_counts.run_exact_daily_counts_stream(spark, landing, store, ckpt)
+    monkeypatch.undo()
+    got = review_counts.run_exact_daily_counts_stream(spark, landing, store, ckpt)
+    closed = sorted((r["business_id"], r["day"], r["n"]) for r in review_counts.closed_days(spark, store).collect())
+    assert closed == [("b1", dt.date(2020, 1, 1), 2), ("b1", dt.date(2020, 1, 2), 1), ("b1", dt.date(2020, 1, 4), 1),
+                      ("b2", dt.date(2020, 1, 3), 1), ("b2", dt.date(2020, 1, 9), 1)]
+    late = {(r["business_id"], r["day"]): r["n_late"] for r in got.collect()}
+    assert late[("b1", dt.date(2020, 1, 1))] == 0 and late[("b3", dt.date(2019, 12, 1))] == 1
+
+
+@pytest.mark.parametrize("partitions", ["4", "32"])
+def test_daily_counts_are_exact_for_any_number_of_partitions(spark, sf01, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        assert_matches_sql(review_counts.daily_review_counts_watermarked(spark, sf01),
+                           review_counts.DAILY_REVIEW_COUNTS_WATERMARKED_SQL, sf01)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.columns import clamp_stars
-from starcast.operators import evaluation
+from starcast.operators import evaluation, importance
 from starcast.operators import features as feat
 from starcast.operators import model as mdl
 from starcast.operators.categories import fit_category_pca
 from starcast.operators.refresh import load_pca, save_pca
 from starcast.plans.features import persisted_feature_tables, write_table
 from starcast.session import work_dir
+from starcast.sources.files import FileTables
 from starcast.sources.predictions_csv import (read_predictions_by_header,
                                               write_predictions_csv)
 from starcast.sources.tables import as_tables
@@ -128,9 +129,21 @@ def score_with_saved_model(spark: SparkSession, base_dir: str, model_dir: str,
     scored = mdl.score(model, feat.scoring_matrix(t.pairs, feats))
     predictions = write_table(_clamped(scored), f"{out_dir}/predictions")
     write_predictions_csv(predictions, f"{out_dir}/predictions.csv")
+    _report(spark, out_dir, t.pairs, predictions)
     return predictions
 
 
+def score_raw_files(spark: SparkSession, files: FileTables, model_dir: str, out_dir: str) -> DataFrame:
+    """(position, user_id, business_id, prediction) for each line of the pairs file, headers not counted.
+
+    The second of two separate runs over raw files: the first is ``train_model`` on ``FileTables``.
+    This one reads the files again and what the first one saved, fits nothing, writes one
+    predictions CSV below ``out_dir`` and reports the errors over pairs with known stars.
+    """
+    return (score_with_saved_model(spark, files, model_dir, out_dir)
+            .select(F.col("line_no").alias("position"), "user_id", "business_id", "prediction"))
+
+
 def train_rating_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """(line_no, fitted): the fitted model's unclamped scores on every rating."""
     t = as_tables(spark, base_dir)
@@ -155,6 +168,21 @@ def evaluate_predictions_file(spark: SparkSession, pairs: DataFrame, csv_path: s
     return evaluation.metrics(aligned.where(F.col("prediction").isNotNull()))
 
 
+def model_importance(spark: SparkSession, base_dir: str, out_dir: str,
+                     params: mdl.BoosterParams | None = None) -> DataFrame:
+    """Fit on all ratings, once, and measure on the labelled pairs what each input adds."""
+    t = as_tables(spark, base_dir)
+    feats = persisted_feature_tables(spark, base_dir, out_dir)
+    model = mdl.fit_rating_model(feat.training_matrix(t.ratings, feats), params)
+    labelled = feat.scoring_matrix(t.pairs, feats).join(
+        t.pairs.select("line_no", "stars").where(F.col("stars").isNotNull()), "line_no")
+    return importance.feature_importance(model, labelled)
+
+
+def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model_importance(spark, base_dir, work_dir(spark, "importance"))
+
+
 # ------------------------------------------------------------ rating drops
 
 def ingest_drops(spark: SparkSession, base_dir: str, store: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Category vocabulary, multi-hot indicators and their PCA compression.
 
-The vocabulary (distinct category tokens) is the one thing that reaches the
-driver: its size is checked against ``MAX_VOCABULARY``. Indicators are
-sparse vectors built by ``CountVectorizerModel`` with the vocabulary in
-code-point order; ``pyspark.ml.feature.PCA`` computes the covariance with a
-distributed tree aggregate and decomposes the V x V matrix on the driver.
-Scores are then evaluated as plain SQL expressions over the positions that
-are 1, with the fitted loadings as array literals.
+Positions come from a join with the vocabulary table (distinct category
+tokens in code-point order), so a vocabulary of any size works. Only the PCA
+brings it to the driver: ``CountVectorizerModel`` builds sparse indicators,
+``pyspark.ml.feature.PCA`` computes their covariance with a distributed tree
+aggregate and decomposes the V x V matrix on the driver, which Spark limits to
+65,535 tokens. Scores are then evaluated as plain SQL expressions over the
+positions that are 1, with the fitted loadings as array literals.
 """
 
 from __future__ import annotations
@@ -22,9 +22,6 @@ from starcast.functions.columns import category_tokens
 from starcast.operators.ids import dense_codes
 from starcast.operators.latest import latest_by_key
 
-# Largest vocabulary the driver-side covariance decomposition accepts.
-MAX_VOCABULARY = 65535
-
 
 def tokens_per_record(businesses: DataFrame) -> DataFrame:
     """(line_no, business_id, tokens) for every business record."""
@@ -44,28 +41,26 @@ def category_vocabulary(businesses: DataFrame) -> DataFrame:
 
 
 def collect_vocabulary(vocabulary: DataFrame) -> tuple[list[str], list[int]]:
-    """Tokens ordered by position and their record counts, size-checked."""
-    size = vocabulary.count()
-    if size > MAX_VOCABULARY:
-        raise ValueError(f"category vocabulary has {size} tokens, more than {MAX_VOCABULARY}")
+    """Tokens ordered by position and their record counts."""
     rows = vocabulary.orderBy("position").collect()
     return [r["category"] for r in rows], [r["n_records"] for r in rows]
 
 
-def positions_expr(tokens: str, vocab: list[str]):
-    """Ascending distinct vocabulary positions of a token array."""
-    lookup = F.map_from_arrays(F.lit(vocab), F.lit(list(range(len(vocab)))))
-    return F.array_sort(F.array_distinct(
-        F.filter(F.transform(F.col(tokens), lambda t: F.element_at(lookup, t)),
-                 lambda p: p.isNotNull())))
+def with_positions(records: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``records`` with ``present``, the ascending vocabulary positions of ``tokens``, in its place.
+
+    ``vocabulary`` holds (category, position); tokens outside it are left out. The other columns
+    must tell the records apart.
+    """
+    keys = [c for c in records.columns if c != "tokens"]
+    return (records.select(*keys, F.explode_outer(F.array_distinct("tokens")).alias("category"))
+            .join(vocabulary.select("category", "position"), "category", "left")
+            .groupBy(*keys).agg(F.array_sort(F.collect_list("position")).alias("present")))
 
 
-def category_multi_hot(businesses: DataFrame, vocab: list[str] | None = None) -> DataFrame:
+def category_multi_hot(businesses: DataFrame) -> DataFrame:
     """(line_no, business_id, present): positions of each record's tokens."""
-    if vocab is None:
-        vocab, _ = collect_vocabulary(category_vocabulary(businesses))
-    return (tokens_per_record(businesses)
-            .select("line_no", "business_id", positions_expr("tokens", vocab).alias("present")))
+    return with_positions(tokens_per_record(businesses), category_vocabulary(businesses))
 
 
 @dataclass
@@ -153,9 +148,9 @@ def category_pca_scores(businesses: DataFrame, model: CategoryPCA) -> DataFrame:
     """(business_id, cat1..catk) from each business's latest record."""
     latest = latest_by_key(businesses.select("business_id", "categories", "line_no"),
                            ["business_id"])
-    present = (latest.select("business_id", category_tokens("categories").alias("_tokens"))
-               .select("business_id",
-                       positions_expr("_tokens", model.vocabulary).alias("present")))
+    vocabulary = businesses.sparkSession.createDataFrame(
+        [(c, i) for i, c in enumerate(model.vocabulary)], "category string, position int")
+    present = with_positions(latest.select("business_id", category_tokens("categories").alias("tokens")), vocabulary)
     return present.select("business_id", *model.score_columns("present"))
 
 

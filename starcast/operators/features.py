@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starcast.operators.activity import (distinct_reviews, photos_per_business, review_votes,
                                          tips_per_business, tips_per_user)
 from starcast.operators.categories import CategoryPCA, category_pca_scores, fit_category_pca
-from starcast.operators.ids import attach_codes, encode_ids, entity_ids
+from starcast.operators.ids import encode_ids, entity_ids
 from starcast.operators.profiles import business_profile, latest_checkin_stats, user_profile
 
 BUSINESS_FEATURES = [
@@ -95,14 +95,17 @@ def design_matrix(rows: DataFrame, feats: FeatureTables, label: str | None = Non
     """Attach codes and all features to each row; one output row per input row.
 
     ``rows`` must hold line_no, user_id and business_id (and ``label`` if
-    given). Feature tables have one row per id, so the left joins neither
-    add nor lose rows.
+    given). Codes and features are joined per id first, so the rows are
+    exchanged once by user and once by business; with one row per id the left
+    joins neither add nor lose rows.
     """
     base = rows.select("line_no", "user_id", "business_id",
                        *([F.col(label).alias("star")] if label else []))
-    out = (attach_codes(base, feats.codes)
-           .join(feats.users, "user_id", "left")
-           .join(feats.businesses, "business_id", "left"))
+    out = base
+    for entity, key, code, table in (("user", "user_id", "uid", feats.users),
+                                     ("business", "business_id", "bid", feats.businesses)):
+        codes = feats.codes.where(F.col("entity") == entity).select(F.col("id").alias(key), F.col("code").alias(code))
+        out = out.join(codes.join(table, key, "full_outer"), key, "left")
     return out.select("line_no", "user_id", "business_id", "uid", "bid", *USER_FEATURES,
                       *BUSINESS_FEATURES, *(["star"] if label else []))
 

@@ -19,18 +19,19 @@ deleted or rewritten in place.
 The current ratings: per (user_id, business_id) the latest valid drop line
 by (arrived_at, drop_id, line_no) wins over every base rating; otherwise
 the base rating with the largest line_no. ``compact`` writes them as a
-snapshot that keeps each pair's winning order key; later merges read the
-latest snapshot, the base ratings and the drops committed after it, not the
-whole history.
+snapshot that keeps each pair's winning order key, cut into buckets by a hash
+of the pair. The next snapshot only rewrites buckets that newer drops or base
+ratings touch; for all others it names the files of earlier ones.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,70 +149,109 @@ def merge_ratings(ratings: DataFrame, drop_lines: DataFrame) -> DataFrame:
 
 
 SNAPSHOT_DROPS = "drop_id bigint, drop_attempt string, version bigint, attempt string"
-SNAPSHOT_COMMITS = "version bigint, attempt string, committed_at timestamp"
+SNAPSHOT_BUCKETS = "bucket int, folder string, version bigint, attempt string"
+SNAPSHOT_COMMITS = "version bigint, attempt string, buckets int, base_line bigint, committed_at timestamp"
+SNAPSHOT_ROWS = ("user_id string, business_id string, stars double, source string, "
+                 "k struct<p:int,a:timestamp,d:bigint,l:bigint>")
+ROWS_PER_BUCKET = 2_000_000
 
 
-def _snapshot(spark: SparkSession, store: str):
-    """(rows with keys, included (drop_id, attempt)) of the latest committed snapshot."""
-    path = f"{store}/snapshot_commits"
-    if not path_exists(spark, path):
-        return None
-    last = (spark.read.schema(SNAPSHOT_COMMITS).parquet(path)
-            .orderBy(F.col("version").desc()).first())
+@dataclass
+class Snapshot:
+    """The latest committed snapshot of a store."""
+
+    store: str
+    version: int
+    buckets: int
+    base_line: int                # largest line_no of the base ratings it holds
+    folders: dict[int, str]       # of each bucket that has rows
+    drops: DataFrame              # drop_id, attempt it holds
+
+    def rows(self, spark: SparkSession, buckets: set[int]) -> DataFrame:
+        paths = [f"{self.store}/snapshots/{self.folders[b]}" for b in sorted(buckets & set(self.folders))]
+        return spark.read.schema(SNAPSHOT_ROWS).parquet(*paths) if paths else spark.createDataFrame([], SNAPSHOT_ROWS)
+
+
+def _snapshot(spark: SparkSession, store: str) -> Snapshot | None:
+    last = (_read(spark, f"{store}/snapshot_commits", SNAPSHOT_COMMITS)
+            .orderBy(F.desc("version"), "attempt").first())
     if last is None:
         return None
     pick = (F.col("version") == last["version"]) & (F.col("attempt") == last["attempt"])
-    rows = spark.read.parquet(f"{store}/snapshots").where(pick).drop("version", "attempt")
+    listed = _read(spark, f"{store}/snapshot_buckets", SNAPSHOT_BUCKETS).where(pick).collect()
     drops = _read(spark, f"{store}/snapshot_drops", SNAPSHOT_DROPS).where(pick) \
         .select("drop_id", F.col("drop_attempt").alias("attempt"))
-    return last["version"], rows, drops
+    return Snapshot(store, last["version"], last["buckets"], last["base_line"],
+                    {r["bucket"]: r["folder"] for r in listed}, drops)
 
 
-def _merged_with_keys(ratings: DataFrame, store: str, attempts: DataFrame | None = None) -> DataFrame:
-    """The latest snapshot, the base ratings and newer drop lines, merged by pair."""
-    spark = ratings.sparkSession
-    lines = committed_lines(spark, store, attempts)
-    snap = _snapshot(spark, store)
-    rows = _keyed_base(ratings)
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("user_id", "business_id"), F.lit(buckets)).cast("int")
+
+
+def _pending(ratings: DataFrame, store: str, snap: Snapshot | None, attempts: DataFrame | None = None) -> DataFrame:
+    """What the snapshot doesn't hold yet: later base ratings and newer drop lines."""
+    lines = committed_lines(ratings.sparkSession, store, attempts)
     if snap is not None:
-        _, before, included = snap
-        rows = rows.unionByName(before)
-        lines = lines.join(included, ["drop_id", "attempt"], "left_anti")
-    return _latest_keyed(rows.unionByName(_keyed_drops(lines)))
+        ratings = ratings.where(F.col("line_no") > snap.base_line)
+        lines = lines.join(snap.drops, ["drop_id", "attempt"], "left_anti")
+    return _keyed_base(ratings).unionByName(_keyed_drops(lines))
+
+
+def _merged_with_keys(pending: DataFrame, snap: Snapshot | None) -> tuple[set[int], DataFrame]:
+    """The buckets that ``pending`` touches, and their merged rows."""
+    if snap is None:
+        return set(), _latest_keyed(pending)
+    touched = {r["b"] for r in pending.select(_bucket(snap.buckets).alias("b")).distinct().collect()}
+    return touched, _latest_keyed(pending.unionByName(snap.rows(pending.sparkSession, touched)))
 
 
 def current_ratings(ratings: DataFrame, store: str) -> DataFrame:
     """The upserted ratings: the latest snapshot merged with what came after it.
 
-    That is every drop line committed since and every base rating, so ratings added to
-    the base table later count as well.
+    That is every drop line committed since, and every base rating whose line_no lies beyond
+    those already held, so ratings added to the base table later count as well.
     """
-    return _merged_with_keys(ratings, store).drop("k")
+    spark = ratings.sparkSession
+    snap = _snapshot(spark, store)
+    touched, merged = _merged_with_keys(_pending(ratings, store, snap), snap)
+    if snap is not None:
+        merged = merged.unionByName(snap.rows(spark, set(snap.folders) - touched))
+    return merged.drop("k")
 
 
-def compact(ratings: DataFrame, store: str) -> DataFrame:
+def compact(ratings: DataFrame, store: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Write the merged ratings as the next snapshot and return it.
 
     The drop attempts to include are listed first and only those are merged; a drop
-    committed meanwhile is left to the next snapshot. Rows and list are written under a
-    fresh attempt and become visible with the commit record, written last.
+    committed meanwhile is left to the next snapshot. Rows and lists are written under a
+    fresh attempt and become visible with the commit record, written last. The first
+    snapshot fixes the number of buckets, about one for ``rows_per_bucket`` rows.
     """
     spark = ratings.sparkSession
     snap = _snapshot(spark, store)
-    version, attempt = (0 if snap is None else snap[0] + 1), "a" + uuid.uuid4().hex
-    mine = (F.col("version") == version) & (F.col("attempt") == attempt)
-    (committed_attempts(spark, store)
-     .select("drop_id", F.col("attempt").alias("drop_attempt"))
-     .withColumn("version", F.lit(version).cast("long")).withColumn("attempt", F.lit(attempt))
-     .write.mode("append").partitionBy("version", "attempt")
-     .parquet(f"{store}/snapshot_drops"))
-    listed = _read(spark, f"{store}/snapshot_drops", SNAPSHOT_DROPS).where(mine) \
+    version, attempt = (0 if snap is None else snap.version + 1), "a" + uuid.uuid4().hex
+
+    def add(rows: DataFrame, table: str) -> None:
+        (rows.withColumn("version", F.lit(version).cast("long")).withColumn("attempt", F.lit(attempt))
+         .write.mode("append").partitionBy("version", "attempt").parquet(f"{store}/{table}"))
+
+    add(committed_attempts(spark, store).select("drop_id", F.col("attempt").alias("drop_attempt")), "snapshot_drops")
+    listed = _read(spark, f"{store}/snapshot_drops", SNAPSHOT_DROPS) \
+        .where((F.col("version") == version) & (F.col("attempt") == attempt)) \
         .select("drop_id", F.col("drop_attempt").alias("attempt"))
-    (_merged_with_keys(ratings, store, listed).withColumn("version", F.lit(version).cast("long"))
-     .withColumn("attempt", F.lit(attempt))
-     .write.mode("append").partitionBy("version", "attempt").parquet(f"{store}/snapshots"))
+    pending = _pending(ratings, store, snap, listed)
+    buckets = -(-pending.count() // rows_per_bucket) or 1 if snap is None else snap.buckets
+    last_line = ratings.agg(F.max("line_no")).first()[0]
+    base_line = max(-1 if snap is None else snap.base_line, -1 if last_line is None else last_line)
+    _, merged = _merged_with_keys(pending, snap)
+    (merged.withColumn("bucket", _bucket(buckets)).repartition("bucket")
+     .write.partitionBy("bucket").parquet(f"{store}/snapshots/{attempt}"))
+    written = spark.read.schema(SNAPSHOT_ROWS + ", bucket int").parquet(f"{store}/snapshots/{attempt}")
+    folders = ({} if snap is None else snap.folders) | {
+        r["bucket"]: f"{attempt}/bucket={r['bucket']}" for r in written.select("bucket").distinct().collect()}
+    add(spark.createDataFrame(sorted(folders.items()), "bucket int, folder string"), "snapshot_buckets")
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(version, attempt, now)], SNAPSHOT_COMMITS) \
+    spark.createDataFrame([(version, attempt, buckets, base_line, now)], SNAPSHOT_COMMITS) \
         .write.mode("append").parquet(f"{store}/snapshot_commits")
-    return spark.read.parquet(f"{store}/snapshots").where(mine) \
-        .select("user_id", "business_id", "stars", "source")
+    return Snapshot(store, version, buckets, base_line, folders, listed).rows(spark, set(folders)).drop("k")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.operators.upsert import apply_drops, current_ratings
+from starcast.operators.upsert import apply_drops, compact
 from starcast.sources.schemas import RATING_DROPS
 
 
@@ -36,9 +36,9 @@ def start_rating_drops_stream(spark: SparkSession, landing_dir: str, store: str,
 
 def run_rating_drops_stream(spark: SparkSession, landing_dir: str, ratings: DataFrame,
                             store: str, checkpoint: str) -> DataFrame:
-    """Drain the landing folder and return the upserted ratings."""
+    """Drain the landing folder and return the upserted ratings, written as the next snapshot."""
     query = start_rating_drops_stream(spark, landing_dir, store, checkpoint)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return current_ratings(ratings, store)
+    return compact(ratings, store)

@@ -187,3 +187,24 @@ def test_a_drop_committed_during_compaction_is_kept(inputs, monkeypatch):
     upsert.compact(ratings, store)
     monkeypatch.undo()
     assert _result(ratings, store) == _expected()
+
+
+def test_a_snapshot_rewrites_only_touched_buckets(spark):
+    base = spark.createDataFrame([(f"u{i}", "b", 3.0, i) for i in range(200)], schemas.RATINGS)
+    store = _store()
+    upsert.compact(base, store, rows_per_bucket=20)
+    before = upsert._snapshot(spark, store).folders
+    small = spark.createDataFrame(_rows([(1, 0, ["u7,b,1.0"])]), schemas.RATING_DROPS)
+    upsert.apply_drops(small, store)
+    got = {(r["user_id"], r["stars"]) for r in upsert.compact(base, store).collect()}
+    after = upsert._snapshot(spark, store).folders
+    assert len(before) == 10 and sum(before[b] != after[b] for b in before) == 1
+    assert got == {(f"u{i}", 1.0 if i == 7 else 3.0) for i in range(200)}
+    assert upsert.compact(base, store).count() == 200
+    assert upsert._snapshot(spark, store).folders == after
+
+
+def test_an_empty_store_and_table(spark):
+    none = spark.createDataFrame([], schemas.RATINGS)
+    assert upsert.compact(none, store := _store()).count() == 0
+    assert upsert.current_ratings(none, store).count() == 0

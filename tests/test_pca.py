@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from starcast.operators.categories import category_multi_hot
 from starcast.plans import reports
 
 
@@ -51,3 +53,11 @@ def test_pca_matches_numpy(spark, request, which):
         others = np.delete(w, j)
         if np.all(np.abs(others - w[j]) > 1e-6 * max(abs(w[j]), 1e-12)):
             assert np.abs(got[:, j] - expected[:, j]).max() < 1e-8
+
+
+def test_a_vocabulary_beyond_what_a_driver_decomposes(spark):
+    rows = spark.range(70000).selectExpr("id AS line_no", "concat('b', id) AS business_id",
+                                         "concat('c', lpad(id, 6, '0'), ', shared') AS categories")
+    got = category_multi_hot(rows).agg(F.sum(F.element_at("present", 1)), F.sum(F.element_at("present", 2)),
+                                       F.count("*")).first()
+    assert tuple(got) == (69999 * 35000, 70000 * 70000, 70000)

@@ -46,6 +46,17 @@ def test_design_matrix_keeps_one_row_per_rating(spark, sf001, tmp_path_factory):
     assert feat.scoring_matrix(t.pairs, feats).count() == t.pairs.count()
 
 
+def test_design_matrix_exchanges_its_rows_once_per_id(spark, sf001, tmp_path_factory):
+    feats = persisted_feature_tables(spark, sf001, str(tmp_path_factory.mktemp("exchanged")))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(feat.training_matrix(Tables(spark, sf001).ratings, feats))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("LeftOuter") == 2 and plan.count("FullOuter") == 2
+
+
 def test_top_k_limits_rows_before_the_shuffle(spark, sf001):
     df = reports.top_businesses_per_category(spark, sf001)
     df.collect()

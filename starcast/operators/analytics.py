@@ -29,16 +29,20 @@ def approx_star_quantiles(reviews: DataFrame, accuracy: int = 10000) -> DataFram
 
 
 def approx_user_activity_quantiles(ratings: DataFrame,
-                                   quantiles: tuple[float, ...] = (0.5, 0.9, 0.99, 0.999),
-                                   accuracy: int = 100000) -> DataFrame:
-    per_user = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("c"))
-    summary = per_user.agg(F.percentile_approx("c", list(quantiles), accuracy).alias("_v"),
-                           F.count(F.lit(1)).alias("n_users"))
-    rows = F.explode(F.arrays_zip(F.array(*[F.lit(float(q)) for q in quantiles]).alias("q"),
-                                  F.col("_v").alias("value")))
-    return (summary.select(rows.alias("r"), "n_users")
-            .select(F.col("r.q").alias("q"), F.col("r.value").cast("long").alias("value"),
-                    "n_users"))
+                                   quantiles: tuple[float, ...] = (0.5, 0.9, 0.99, 0.999)) -> DataFrame:
+    """(q, value, n_users): the number of ratings that a share q of all users doesn't exceed.
+
+    Users are counted per number of ratings. There are few such numbers (their sum is at most
+    the number of ratings), so accumulating them is cheap and the values are exact.
+    """
+    levels = (ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("c"))
+              .groupBy("c").agg(F.count(F.lit(1)).alias("users")))
+    upto = Window.orderBy("c").rowsBetween(Window.unboundedPreceding, 0)
+    every = Window.partitionBy(F.lit(1))
+    ranked = levels.select("c", F.sum("users").over(upto).alias("rank"), F.sum("users").over(every).alias("n_users"))
+    return (ranked.withColumn("q", F.explode(F.lit([float(q) for q in quantiles])))
+            .where(F.col("rank") >= F.col("q") * F.col("n_users"))
+            .groupBy("q").agg(F.min("c").alias("value"), F.first("n_users").alias("n_users")))
 
 
 def rating_distribution_by_business(ratings: DataFrame) -> DataFrame:

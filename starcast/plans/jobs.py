@@ -244,7 +244,7 @@ def search_booster_params(spark: SparkSession, base_dir: str, out_dir: str,
                           parallelism: int = 4) -> DataFrame:
     """Fit one model per setting on all ratings and rank them by RMSE on the pairs.
 
-    Feature tables are built once; fits run as concurrent Spark jobs from a
+    Feature tables and both matrices are built once; fits run as concurrent Spark jobs from a
     small thread pool.
     """
     from concurrent.futures import ThreadPoolExecutor
@@ -253,8 +253,8 @@ def search_booster_params(spark: SparkSession, base_dir: str, out_dir: str,
     grid = grid or DEFAULT_GRID
     t = as_tables(spark, base_dir)
     feats = persisted_feature_tables(spark, base_dir, out_dir)
-    train = feat.training_matrix(t.ratings, feats)
-    scoring = feat.scoring_matrix(t.pairs, feats)
+    train = write_table(feat.training_matrix(t.ratings, feats), f"{out_dir}/training")
+    scoring = write_table(feat.scoring_matrix(t.pairs, feats), f"{out_dir}/scoring")
     labelled = t.pairs.select("line_no", "stars").where(F.col("stars").isNotNull())
 
     def one(params: mdl.BoosterParams) -> dict:

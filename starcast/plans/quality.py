@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.sources.schemas import SIDE_TABLES, TABLES
-from starcast.sources.tables import Tables
+from starcast.sources.tables import Tables, as_tables
 
 LOAD_SIDE_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS n_rows, count(DISTINCT {first}) AS n_ids, "
@@ -94,7 +94,7 @@ def validate_inputs(businesses: DataFrame, users: DataFrame, checkins: DataFrame
 
 
 def validate_inputs_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     return validate_inputs(t.businesses, t.users, t.checkins, t.reviews, t.tips, t.photos)
 
 

@@ -17,7 +17,7 @@ from starcast.operators.evaluation import global_mean_rmse as _global_mean_rmse
 from starcast.operators.features import cold_start_entities as _cold
 from starcast.operators.features import orphan_activity as _orphans
 from starcast.sources import rating_lines
-from starcast.sources.tables import Tables
+from starcast.sources.tables import as_tables
 
 # ---------------------------------------------------------------- activity
 
@@ -27,7 +27,7 @@ SELECT business_id, count(*) AS b_tip FROM tips GROUP BY business_id
 
 
 def tips_per_business(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity.tips_per_business(Tables(spark, base_dir).tips)
+    return activity.tips_per_business(as_tables(spark, base_dir).tips)
 
 
 TIPS_PER_USER_SQL = """
@@ -36,7 +36,7 @@ SELECT user_id, count(*) AS u_tip FROM tips GROUP BY user_id
 
 
 def tips_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity.tips_per_user(Tables(spark, base_dir).tips)
+    return activity.tips_per_user(as_tables(spark, base_dir).tips)
 
 
 PHOTOS_PER_BUSINESS_SQL = """
@@ -45,7 +45,7 @@ SELECT business_id, count(DISTINCT photo_id) AS b_photo FROM photos GROUP BY bus
 
 
 def photos_per_business(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity.photos_per_business(Tables(spark, base_dir).photos)
+    return activity.photos_per_business(as_tables(spark, base_dir).photos)
 
 
 def _votes_sql(key: str, prefix: str) -> str:
@@ -67,21 +67,21 @@ REVIEW_VOTES_BY_USER_SQL = _votes_sql("user_id", "u")
 
 
 def review_votes_by_business(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity.review_votes_by_business(Tables(spark, base_dir).reviews)
+    return activity.review_votes_by_business(as_tables(spark, base_dir).reviews)
 
 
 def review_votes_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity.review_votes_by_user(Tables(spark, base_dir).reviews)
+    return activity.review_votes_by_user(as_tables(spark, base_dir).reviews)
 
 
 # ------------------------------------------------------------ profiles
 
 def business_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles.business_profile(Tables(spark, base_dir).businesses)
+    return profiles.business_profile(as_tables(spark, base_dir).businesses)
 
 
 def user_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles.user_profile(Tables(spark, base_dir).users)
+    return profiles.user_profile(as_tables(spark, base_dir).users)
 
 
 TOKEN_COUNTS_SQL = """
@@ -95,15 +95,15 @@ FROM users
 
 
 def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles.token_counts(Tables(spark, base_dir).users)
+    return profiles.token_counts(as_tables(spark, base_dir).users)
 
 
 def hours_entry_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles.hours_entry_count(Tables(spark, base_dir).businesses)
+    return profiles.hours_entry_count(as_tables(spark, base_dir).businesses)
 
 
 def checkin_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles.checkin_stats(Tables(spark, base_dir).checkins)
+    return profiles.checkin_stats(as_tables(spark, base_dir).checkins)
 
 
 TENURE_DAYS_SQL = """
@@ -117,7 +117,7 @@ FROM users
 
 
 def tenure_days(spark: SparkSession, base_dir: str, anchor: str = "2022-04-01") -> DataFrame:
-    return profiles.tenure(Tables(spark, base_dir).users, anchor)
+    return profiles.tenure(as_tables(spark, base_dir).users, anchor)
 
 
 LATEST_PROFILE_RECORDS_SQL = """
@@ -142,7 +142,7 @@ UNION ALL SELECT 'pairs', 'business', business_id, count(*) FROM pairs GROUP BY
 
 
 def distinct_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     return ids.distinct_ids(t.ratings, t.pairs)
 
 
@@ -171,17 +171,17 @@ WHERE (entity = 'user' AND id NOT IN (SELECT user_id FROM users))
 
 
 def id_universe(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     return ids.id_universe(t.ratings, t.pairs)
 
 
 def encode_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     return ids.encode_ids(t.ratings, t.pairs)
 
 
 def cold_start_entities(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     return _cold(t.ratings, t.pairs, t.users, t.businesses)
 
 
@@ -202,7 +202,7 @@ UNION ALL SELECT 'reviews', 'user_id', user_id, count(*)
 
 
 def orphan_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     return _orphans(t.checkins, t.tips, t.photos, t.reviews, t.users, t.businesses)
 
 
@@ -210,15 +210,15 @@ def orphan_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_baskets(spark: SparkSession, base_dir: str) -> DataFrame:
-    return baskets.user_baskets(Tables(spark, base_dir).ratings)
+    return baskets.user_baskets(as_tables(spark, base_dir).ratings)
 
 
 def business_baskets(spark: SparkSession, base_dir: str) -> DataFrame:
-    return baskets.business_baskets(Tables(spark, base_dir).ratings)
+    return baskets.business_baskets(as_tables(spark, base_dir).ratings)
 
 
 def complete_baskets(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     return baskets.complete_baskets(t.ratings, t.pairs)
 
 
@@ -226,7 +226,7 @@ def complete_baskets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    return categories.tokens_per_record(Tables(spark, base_dir).businesses)
+    return categories.tokens_per_record(as_tables(spark, base_dir).businesses)
 
 
 HAS_CATEGORY_SQL = """
@@ -238,7 +238,7 @@ FROM businesses
 
 def has_category(spark: SparkSession, base_dir: str, category: str = "Food") -> DataFrame:
     from starcast.functions.columns import has_category as _has
-    toks = categories.tokens_per_record(Tables(spark, base_dir).businesses)
+    toks = categories.tokens_per_record(as_tables(spark, base_dir).businesses)
     return toks.select("line_no", "business_id", _has("tokens", category).alias("flag"))
 
 
@@ -254,19 +254,19 @@ FROM c
 
 
 def category_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return categories.category_vocabulary(Tables(spark, base_dir).businesses)
+    return categories.category_vocabulary(as_tables(spark, base_dir).businesses)
 
 
 def category_multi_hot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return categories.category_multi_hot(Tables(spark, base_dir).businesses)
+    return categories.category_multi_hot(as_tables(spark, base_dir).businesses)
 
 
 def category_pca(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
-    return categories.category_pca(Tables(spark, base_dir).businesses, k)
+    return categories.category_pca(as_tables(spark, base_dir).businesses, k)
 
 
 def category_pca_variance(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
-    return categories.category_pca_variance(Tables(spark, base_dir).businesses, k)
+    return categories.category_pca_variance(as_tables(spark, base_dir).businesses, k)
 
 
 # ---------------------------------------------------------- baselines
@@ -279,7 +279,7 @@ FROM m LEFT JOIN pairs p ON p.stars IS NOT NULL GROUP BY m.mean_stars
 
 
 def global_mean_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     return _global_mean_rmse(t.ratings, t.pairs)
 
 
@@ -297,7 +297,7 @@ SELECT line_no, CASE WHEN s < 1 THEN 1.0 WHEN s > 5 THEN 5.0 ELSE s END AS predi
 
 
 def baseline_bias_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     return _bias(t.ratings, t.pairs)
 
 
@@ -305,15 +305,15 @@ def baseline_bias_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_raters(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.approx_distinct_raters(Tables(spark, base_dir).ratings)
+    return analytics.approx_distinct_raters(as_tables(spark, base_dir).ratings)
 
 
 def approx_star_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.approx_star_quantiles(Tables(spark, base_dir).reviews)
+    return analytics.approx_star_quantiles(as_tables(spark, base_dir).reviews)
 
 
 def approx_user_activity_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.approx_user_activity_quantiles(Tables(spark, base_dir).ratings)
+    return analytics.approx_user_activity_quantiles(as_tables(spark, base_dir).ratings)
 
 
 RATING_DISTRIBUTION_BY_BUSINESS_SQL = """
@@ -326,7 +326,7 @@ FROM ratings GROUP BY business_id
 
 
 def rating_distribution_by_business(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.rating_distribution_by_business(Tables(spark, base_dir).ratings)
+    return analytics.rating_distribution_by_business(as_tables(spark, base_dir).ratings)
 
 
 _BUSINESS_CATEGORIES_CTE = """
@@ -359,12 +359,12 @@ SELECT category, CAST(rank AS INTEGER) AS rank, business_id, n_ratings FROM (
 
 
 def category_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     return analytics.category_rating_summary(t.ratings, t.businesses)
 
 
 def top_businesses_per_category(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     return analytics.top_businesses_per_category(t.ratings, t.businesses, k)
 
 
@@ -376,11 +376,11 @@ FROM ratings GROUP BY user_id, business_id HAVING count(*) >= 2
 
 
 def duplicate_ratings_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.duplicate_ratings_report(Tables(spark, base_dir).ratings)
+    return analytics.duplicate_ratings_report(as_tables(spark, base_dir).ratings)
 
 
 def checkin_slot_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.checkin_slot_totals(Tables(spark, base_dir).checkins)
+    return analytics.checkin_slot_totals(as_tables(spark, base_dir).checkins)
 
 
 HELD_OUT_OVERLAP_SQL = """
@@ -397,7 +397,7 @@ WHERE r.user_id IS NOT NULL OR v.user_id IS NOT NULL
 
 
 def held_out_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
+    t = as_tables(spark, base_dir)
     return analytics.held_out_overlap(t.pairs, t.ratings, t.reviews)
 
 
@@ -442,20 +442,20 @@ WHERE n >= 2 AND f1 <> '' AND f2 <> ''
 
 
 def drop_header_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rating_lines.drop_header_lines(Tables(spark, base_dir).rating_drops) \
+    return rating_lines.drop_header_lines(as_tables(spark, base_dir).rating_drops) \
         .select("drop_id", "line_no", "line")
 
 
 def parse_rating_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rating_lines.parse_rating_lines(Tables(spark, base_dir).rating_drops)
+    return rating_lines.parse_rating_lines(as_tables(spark, base_dir).rating_drops)
 
 
 def quarantine_rating_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rating_lines.quarantine_rating_lines(Tables(spark, base_dir).rating_drops)
+    return rating_lines.quarantine_rating_lines(as_tables(spark, base_dir).rating_drops)
 
 
 def parse_pair_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rating_lines.parse_pair_lines(Tables(spark, base_dir).rating_drops)
+    return rating_lines.parse_pair_lines(as_tables(spark, base_dir).rating_drops)
 
 
 
@@ -480,4 +480,4 @@ FROM p WHERE n >= 3 AND (n * sxx - sx * sx) * (n * syy - sy * sy) > 0
 def business_pair_similarity(spark: SparkSession, base_dir: str,
                              min_common: int = 3) -> DataFrame:
     from starcast.operators.similarity import business_pair_similarity as _similarity
-    return _similarity(Tables(spark, base_dir).ratings, min_common)
+    return _similarity(as_tables(spark, base_dir).ratings, min_common)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from starcast.operators.running import totals_before
 from starcast.operators.upsert import path_exists
 from starcast.sources.schemas import REVIEWS
-from starcast.sources.tables import Tables
+from starcast.sources.tables import as_tables
 
 
 def late_flags(reviews: DataFrame, allowance_hours: float = 72.0, prior_max=None) -> DataFrame:
@@ -59,7 +59,7 @@ def daily_review_counts(reviews: DataFrame, allowance_hours: float = 72.0) -> Da
 
 
 def daily_review_counts_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
-    return daily_review_counts(Tables(spark, base_dir).reviews)
+    return daily_review_counts(as_tables(spark, base_dir).reviews)
 
 
 DAILY_REVIEW_COUNTS_WATERMARKED_SQL = """

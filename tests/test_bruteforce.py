@@ -172,5 +172,4 @@ def test_approximate_reports_stay_within_their_bounds(spark, tables):
     m = len(counts)
     for row in reports.approx_user_activity_quantiles(spark, tables).collect():
         assert row["n_users"] == m
-        ranks = [i + 1 for i, c in enumerate(counts) if c == row["value"]]
-        assert ranks and min(abs(k - row["q"] * m) for k in ranks) <= max(1, 0.001 * m) + 1
+        assert row["value"] == counts[math.ceil(row["q"] * m) - 1]

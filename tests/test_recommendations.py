@@ -7,14 +7,18 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import math
 import random
 from collections import Counter
 
 import pytest
 from sql_compare import assert_matches_sql
 
+from starcast.operators.drift import input_drift
 from starcast.operators.friends import friend_ratings
 from starcast.operators.history import point_in_time_features
+from starcast.operators.model import FEATURE_ORDER
+from starcast.operators.nearby import nearby_competition
 from starcast.operators.recommend import liked_together
 from starcast.operators.running import totals_before
 from starcast.plans import recommendations
@@ -23,7 +27,8 @@ from starcast.sources import schemas
 
 @pytest.mark.parametrize("tables", ["sf01", "odd"])
 @pytest.mark.parametrize("name", ["point_in_time_training_job", "recommend_businesses_job",
-                                  "neighbour_predictions", "friend_ratings"])
+                                  "neighbour_predictions", "friend_ratings", "category_taste",
+                                  "nearby_competition"])
 def test_matches_sql(spark, request, tables, name):
     folder = request.getfixturevalue(tables)
     assert_matches_sql(getattr(recommendations, name)(spark, folder),
@@ -89,3 +94,45 @@ def test_order_and_repeats_of_friends_do_not_matter(spark):
     assert results[0] == results[1]
     assert sorted((r.line_no, r.n_friends, r.friend_mean) for r in results[0]) == [
         (0, 3, 7 / 3), (1, 3, 7 / 3), (2, 0, None), (3, 0, None)]
+
+
+def test_competitors_across_borders(spark):
+    places = [("date line", 10.0, 179.99), ("date line too", 10.0, -179.99), ("pole", 90.0, 0.0),
+              ("near pole", 89.96, 170.0), ("other side", 89.97, -10.0), ("far", 89.9, 0.0), ("same", 10.0, 179.99),
+              ("no place", None, 1.0), ("wrong place", 91.0, 0.0), ("other kind", 10.0, 179.99)]
+    draw = random.Random(4)
+    places += [(f"p{i}", 60 + draw.random() * 0.3, 5 + draw.random() * 0.6) for i in range(200)]
+    frame = spark.createDataFrame(
+        [(n, lat, lon, 4.0, "B" if n == "other kind" else "A, C", i) for i, (n, lat, lon) in enumerate(places)],
+        "business_id string, latitude double, longitude double, stars double, categories string, line_no long")
+
+    def apart(a, b):
+        la, lo, lb, lp = (math.radians(x) for x in (a[1], a[2], b[1], b[2]))
+        return 2 * 6371 * math.asin(math.sqrt(math.sin((la - lb) / 2) ** 2
+                                              + math.cos(la) * math.cos(lb) * math.sin((lo - lp) / 2) ** 2))
+
+    real = [p for p in places if p[1] is not None and p[1] <= 90 and p[0] != "other kind"]
+    expected = {p[0]: sum(p is not q and apart(p, q) <= 5 for q in real) if p in real else 0 for p in places}
+    got = {r.business_id: r.n_near for r in nearby_competition(frame).collect()}
+    assert got == expected and got["date line"] == 2 and got["pole"] == 2
+
+
+def test_drift_is_the_largest_gap_between_distributions(spark):
+    draw = random.Random(5)
+    sides = []
+    for shift, count in ((0, 300), (2, 200)):
+        sides.append([[None if draw.random() < 0.1 else float(draw.randint(0, 9) + shift * (i % 3)) if i else None
+                       for i in range(51)] for _ in range(count)])
+    frames = [spark.createDataFrame(s, ", ".join(f"{c} double" for c in FEATURE_ORDER)) for s in sides]
+    got = {r.feature: r for r in input_drift(*frames).collect()}
+    back = {r.feature: r for r in input_drift(*frames[::-1]).collect()}
+    assert len(got) == 51
+    for i, name in enumerate(FEATURE_ORDER):
+        a, b = ([r[i] for r in s if r[i] is not None] for s in sides)
+        assert got[name].missing_train == pytest.approx(1 - len(a) / 300)
+        assert got[name].missing_score == pytest.approx(1 - len(b) / 200)
+        if i:
+            gap = max(abs(sum(v <= x for v in a) / len(a) - sum(v <= x for v in b) / len(b)) for x in {*a, *b})
+            assert got[name].distance == pytest.approx(gap) == back[name].distance
+        else:
+            assert got[name].distance is None

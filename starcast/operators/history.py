@@ -16,7 +16,7 @@ from starcast.operators.running import totals_before
 ENTITIES = {"b": "business_id", "u": "user_id"}
 
 
-def point_in_time_features(reviews: DataFrame, tips: DataFrame) -> DataFrame:
+def point_in_time_features(reviews: DataFrame, tips: DataFrame, with_loaded_at: bool = False) -> DataFrame:
     """One row per distinct review: ids, date, stars as ``star`` and what was known before its date.
 
     ``b_n`` and ``b_mean`` are the number and mean stars of the business's other reviews loaded
@@ -51,4 +51,5 @@ def point_in_time_features(reviews: DataFrame, tips: DataFrame) -> DataFrame:
                .withColumn(f"{e}_mean", F.when(F.col(f"{e}_n") > 0, (F.col(f"{e}_stars") - itself * F.col("stars"))
                                                / F.col(f"{e}_n"))))
     return out.select("review_id", "user_id", "business_id", "date", "b_n", "b_mean", "u_n", "u_mean",
-                      F.col("b_tips").alias("b_tip"), F.col("u_tips").alias("u_tip"), F.col("stars").alias("star"))
+                      F.col("b_tips").alias("b_tip"), F.col("u_tips").alias("u_tip"), F.col("stars").alias("star"),
+                      *(["loaded_at"] if with_loaded_at else []))

@@ -14,6 +14,7 @@ from collections import Counter
 import pytest
 from sql_compare import assert_matches_sql
 
+from starcast.operators.backtest import yearly_backtest
 from starcast.operators.drift import input_drift
 from starcast.operators.friends import friend_ratings
 from starcast.operators.history import point_in_time_features
@@ -23,6 +24,7 @@ from starcast.operators.recommend import liked_together
 from starcast.operators.running import totals_before
 from starcast.plans import recommendations
 from starcast.sources import schemas
+from starcast.sources.tables import Tables
 
 
 @pytest.mark.parametrize("tables", ["sf01", "odd"])
@@ -136,3 +138,21 @@ def test_drift_is_the_largest_gap_between_distributions(spark):
             assert got[name].distance == pytest.approx(gap) == back[name].distance
         else:
             assert got[name].distance is None
+
+
+def test_backtest_learns_only_from_the_past(spark, sf01):
+    rows = recommendations.history.point_in_time_features(
+        Tables(spark, sf01).reviews, Tables(spark, sf01).tips, with_loaded_at=True).where("date < '2015-01-01'")
+    rows = rows.persist()
+    found = yearly_backtest(rows, trees=5).collect()
+    assert [r.year for r in found] == [2011, 2012, 2013, 2014]
+    pandas = rows.select("date", "loaded_at", "star").toPandas()
+    for r in found:
+        start = dt.datetime(r.year, 1, 1)
+        train = pandas[(pandas.date < start) & (pandas.loaded_at < start)]
+        test = pandas[pandas.date.dt.year == r.year]
+        assert (r.n_train, r.n_test) == (len(train), len(test))
+        assert r.baseline_rmse == pytest.approx(((test.star - train.star.mean()) ** 2).mean() ** 0.5)
+    before = yearly_backtest(rows.where("date < '2013-01-01' and loaded_at < '2013-01-01'"), trees=5).collect()
+    assert before[0] == found[0]
+    rows.unpersist()

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from starcast.llm.batches import row_slices
 
 CHARS_PER_EDIT = 16
-MIN_ITEM_CHARS = 24
+SHORT_ITEM_CHARS = 24      # below this an item must occur unchanged and as whole words
 BLOCK_CHARS = 500_000
 
 _BLANKS = re.compile(r"\s")
@@ -70,7 +70,8 @@ class LeakFinder:
 
     def __init__(self, items: list[tuple[int, str]], chars_per_edit: int = CHARS_PER_EDIT):
         pieces: dict[str, list[tuple[int, int]]] = {}
-        self.items, self.budgets = items, [len(text) // chars_per_edit for _, text in items]
+        self.items = items
+        self.budgets = [len(text) // chars_per_edit if len(text) >= SHORT_ITEM_CHARS else 0 for _, text in items]
         for n, ((_, text), budget) in enumerate(zip(items, self.budgets)):
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
             for start, end in zip(cuts, cuts[1:]):
@@ -91,6 +92,9 @@ class LeakFinder:
             for n, offset in places:
                 start = last + 1 - length - offset
                 budget = self.budgets[n]
+                if length < SHORT_ITEM_CHARS and length == len(self.items[n][1]) and (
+                        text[max(start - 1, 0):start].isalnum() or text[last + 1:last + 2].isalnum()):
+                    continue
                 # hits on one diagonal, give or take the budget, are one place
                 slot = start // (budget + 1)
                 if (n, slot) in verified:
@@ -119,7 +123,7 @@ def item_blocks(benchmark: DataFrame, item_col: str, text_col: str,
     block, size = [], 0
     for item, text in benchmark.select(item_col, text_col).na.drop().distinct().toLocalIterator():
         text = plain(text).strip()
-        if len(text) < MIN_ITEM_CHARS:
+        if not text:
             continue
         if block and size + len(text) > block_chars:
             yield tuple(block)
@@ -135,8 +139,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """(``id_col``, ``item_col``, start, end, edits) of each benchmark item in each text.
 
     One edit is allowed for every ``chars_per_edit`` characters of an item. Case and
-    the kind of blank don't matter. Null texts hold nothing. Items that are null or under
-    ``MIN_ITEM_CHARS`` characters say too little to prove a leak and are left out.
+    the kind of blank don't matter. Null texts hold nothing; null and blank items are
+    found nowhere. Items under ``SHORT_ITEM_CHARS`` characters count where they occur unchanged,
+    as whole words.
     Positions count code points. Repeated documents each report their own leaks.
     """
     context = docs.sparkSession.sparkContext

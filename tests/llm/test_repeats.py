@@ -115,3 +115,12 @@ def test_leaks_with_edits(spark):
     assert set(found) == {1, 2, None}
     assert (found[1].start, found[1].end, found[1].edits, found[2].edits) == (6, 6 + len(item), 0, 1)
     assert find_leaks(frame, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_count_as_whole_words(spark):
+    texts = ["Q: What is the capital? A: Rome", "what\nis the CAPITAL?", "Somewhat is the capital?", "What is a capital?",
+             "What is the capital?What", None, "What is the capital? What is the capital?"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "What is the capital?"), (2, " "), (3, None)], "item_id long, text string")
+    found = sorted((r.doc_id, r.start, r.end, r.edits) for r in find_leaks(frame, items).collect())
+    assert found == [(0, 3, 23, 0), (1, 0, 20, 0), (6, 0, 20, 0), (6, 21, 41, 0)]

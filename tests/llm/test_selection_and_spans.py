@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.llm.personal_data import (
-    KINDS, SEED, base_spans, find_personal_data, lowest_threshold, select_candidates, span_text)
+    KINDS, SEED, base_spans, find_personal_data, lowest_threshold, matches, select_candidates, span_text)
 from starcast.llm.quality_selection import fit_importance_model, kth_largest, select_by_importance
 
 PLAIN = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -122,3 +122,11 @@ def test_kth_largest(spark):
     frame = spark.createDataFrame([(v,) for v in values], "v double")
     for k in (1, 2, 1000, len(values)):
         assert kth_largest(frame, k) == sorted(values, reverse=True)[k - 1]
+
+
+def test_a_log_with_very_many_matches(spark):
+    text = " ".join(f"10.0.{i % 256}.{i % 200}" for i in range(20000))      # made up for the test
+    frame = spark.createDataFrame([(text,), ("é 1.2.3.4",), ("",)], "text string")
+    pattern = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
+    got = [[tuple(m) for m in r.m] for r in frame.select(matches(F.col("text"), pattern).alias("m")).collect()]
+    assert got == [[(m.start(), m.end(), m[0]) for m in re.finditer(pattern, t)] for t in (text, "é 1.2.3.4", "")]

@@ -63,13 +63,21 @@ class ByteTokenizer:
         return ids
 
     def _encode_run(self, run: str) -> tuple[int, ...]:
-        found = self.automaton.recall(run)
+        automaton = self.automaton
+        found = automaton.recall(run)
         if found is None:
-            found = ()
-            for word in WORDS.findall(run):
-                found += self.automaton.encode_word(word.encode())
+            # Letters with at most one space before them are one word.
+            words = (run,) if run.isalpha() or run[0] == " " and run[1:].isalpha() else WORDS.findall(run)
+            if len(words) == 1:
+                found = automaton.encode_word(run.encode())
+            else:
+                # A word before a comma is mostly known from elsewhere.
+                found = ()
+                for word in words:
+                    known = automaton._words.get(word) or automaton.recall(word)
+                    found += automaton.encode_word(word.encode()) if known is None else known
         if len(run) <= 64:
-            self.automaton.remember(run, found)
+            automaton.remember(run, found)
         return found
 
 

@@ -51,8 +51,8 @@ class MergeAutomaton:
     """
 
     def __init__(self, vocab: dict[str, int], merges: list, word_end: str | None = None,
-                 count_arcs: bool = False, max_arcs: int = 250_000,
-                 max_words: int = 200_000):
+                 count_arcs: bool = False, max_arcs: int = 500_000,
+                 max_words: int = 500_000):
         self.count_arcs = count_arcs
         self.max_arcs, self.max_words = max_arcs, max_words
         self.labels: dict[int, bytes] = {}
@@ -183,14 +183,15 @@ class MergeAutomaton:
         if len(self._arcs) >= self.max_arcs:
             self._reset()
         arcs, last, state, tokens = self._arcs, self._last, 0, []
-        for symbol in self._symbols(word, ends_word):
+        for symbol in self._symbols(word, ends_word) if ends_word else word:
             target = arcs.get(state * SYMBOLS + symbol)
             state = self._make_arc(state, symbol) if target is None else target
             tokens.append(last[state])
-        ids, at = [], len(tokens)
+        ids, at, lengths = [], len(tokens), self.lengths
         while at:
-            ids.append(tokens[at - 1])
-            at -= self.lengths[tokens[at - 1]]
+            token = tokens[at - 1]
+            ids.append(token)
+            at -= lengths[token]
         return tuple(ids[::-1])
 
     def count_word(self, word: bytes, ends_word: bool = False) -> int:

@@ -180,7 +180,7 @@ def _settle(pieces: DataFrame, length: int) -> DataFrame:
     """
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _key_blocks(batches):
-            table = table.sort_by([("id", "ascending"), ("start", "ascending")])
+            table = without_repeated_rows(table.sort_by([("id", "ascending"), ("start", "ascending")]))
             ids, starts = table["id"].to_numpy(), table["start"].to_numpy()
             keys, texts = table["key"].to_numpy(), table["piece"].to_pylist()
             repeated = repeated_windows(texts, length)
@@ -200,6 +200,12 @@ def _settle(pieces: DataFrame, length: int) -> DataFrame:
     return pieces.mapInArrow(settle, "id long, start long, windows long, piece binary, key long")
 
 
+def without_repeated_rows(table: pa.Table) -> pa.Table:
+    """Each place once, from pieces sorted by place: repeated rows of a document bring theirs again."""
+    ids, starts = table["id"].to_numpy(), table["start"].to_numpy()
+    return table.filter(pa.array(np.r_[True, (ids[1:] != ids[:-1]) | (starts[1:] != starts[:-1])]))
+
+
 def _key_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Blocks of whole keys, of about ``SORT_BYTES``, from batches sorted by key."""
     held, size = [], 0
@@ -226,8 +232,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
 
     A byte goes if a string of ``length`` bytes over it also starts earlier: in a
     document with a smaller id, or before in the same one. Strings are judged on the
-    input and never cross documents. Null texts count as empty. Ids are integers and
-    unique; rows with a null id are returned whole and compared with nothing.
+    input and never cross documents. Null texts count as empty. Repeated rows count
+    as one document and are cut alike. Ids are integers, and different texts have different
+    ones; rows with a null id are returned whole and compared with nothing.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"),
                          F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
@@ -246,7 +253,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     digests = stored(named.where(F.octet_length("text") >= length).select("id", F.sha2("text", 256).alias("digest")),
                      "text-digests")
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first_id"))
-    copies = stored(digests.join(firsts, "digest").where("id != first_id").select("id"), "text-copies")
+    copies = stored(digests.join(firsts, "digest").where("id != first_id").select("id").distinct(), "text-copies")
     shared = stored(placed.groupBy("key").agg(F.max("recurs").alias("recurs"), F.count("*").alias("n"), F.sum("windows").alias("size"))
                     .where("recurs or n > 1").select("key", "size"), "shared-keys")
     wanted = (placed.join(shared, "key").join(copies, "id", "left_anti")

@@ -47,6 +47,10 @@ def test_removal_equals_the_plain_version(spark, monkeypatch):
              for r in repeated_bytes.remove_repeats(frame, 12).collect()}
     assert found.pop(None) == (90, 0, 0, b"x" * 90)
     assert found == plain_removal(docs, 12)
+    repeated = repeated_bytes.remove_repeats(frame.union(frame), 12).where("doc_id is not null").collect()
+    assert len(repeated) == 2 * len(docs)
+    assert all((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) == found[r.doc_id] for r in repeated)
+    assert repeated_bytes.remove_repeats(frame.limit(0), 12).count() == 0
 
 
 def test_word_distance():
@@ -105,6 +109,25 @@ def test_blocks_of_boilerplate_go_and_edited_copies_stay(spark):
     assert all(found[100 + i].text == rows[40 + i][1] for i in range(40))
 
 
+def test_lines_that_differ_in_a_name_have_one_template(spark):
+    draw = random.Random(13)
+
+    def word() -> str:
+        return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7))
+
+    rows, own = [], {}
+    for i in range(60):
+        # made-up bylines; the sentences begin alike, too, but have little else in common
+        own[i] = f"{' '.join(word() for _ in range(30))}\nPosted by {{}}It was the {word()} {word()} {word()} {word()}"
+        rows.append((i, own[i].format(f"{word()} in News\n")))
+    rows += [(100, "Posted by nobody"), (101, ""), (102, None), (103, " ".join(word() for _ in range(50_000)))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in drop_recurring_lines(frame).collect()}
+    assert all(found[i].text == own[i].replace("Posted by {}", "") for i in range(1, 60))
+    assert all(found[i].text == text for i, text in rows if i == 0 or i >= 100)
+    assert drop_recurring_lines(frame.limit(0)).count() == 0
+
+
 def test_leaks_with_edits(spark):
     item = "What is the capital city of the country that lies north of the sea?"
     docs = [(1, f"noise {item} noise"), (2, item.upper().replace("CAPITAL", "CAPTAL")), (3, "What is the capital?"),

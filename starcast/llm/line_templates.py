@@ -10,6 +10,8 @@ count as one, so they don't make its text boilerplate. Only DataFrame functions
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,15 @@ def place_in_tree(template: Column, leading_tokens: int = LEADING_TOKENS) -> Col
     return F.when(template != "", F.struct(leaf.alias("leaf"), F.xxhash64(tokens, template).alias("template")))
 
 
+def split_once(lines: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(lines)`` for an array that ``use`` reads item by item.
+
+    As an argument the array is made once a row; written into the inner function it would be
+    made again for every item, which very long texts don't bear.
+    """
+    return F.get(F.transform(F.array(lines), use), F.lit(0))
+
+
 def generalised_templates(templates: DataFrame, docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """(template, form) for templates that get variable tokens; what differs only there has one form.
 
@@ -54,10 +65,11 @@ def generalised_templates(templates: DataFrame, docs: DataFrame, min_documents:
     varied = stored(templates.join(leaves, "leaf").groupBy("first.id")
                     .agg(F.collect_list(F.struct("leaf", "template", "n", "leaf_lines", "first.line")).alias("found")),
                     "varied-templates")
-    read = F.transform("found", lambda t: F.struct(
-        t["leaf"].alias("leaf"), t["template"].alias("template"), t["n"].alias("n"), t["leaf_lines"].alias("leaf_lines"),
-        template_of(F.get("lines", t["line"])).alias("text")))
-    texts = docs.join(varied, "id").select(F.explode(read).alias("t")).select("t.*")
+    def read(lines: Column) -> Column:
+        return F.transform("found", lambda t: F.struct(
+            *(t[c].alias(c) for c in ("leaf", "template", "n", "leaf_lines")), template_of(F.get(lines, t["line"])).alias("text")))
+
+    texts = docs.join(varied, "id").select(F.explode(split_once(F.col("lines"), read)).alias("t")).select("t.*")
     # rows that share an id may hold other lines there
     texts = texts.where(place_in_tree(F.col("text"))["template"] == F.col("template")).dropDuplicates(["template"])
     tokens = stored(texts.select("leaf", "template", "n", "leaf_lines", F.posexplode(F.split("text", " ")).alias("at", "token")),
@@ -121,7 +133,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         dropped, F.col(id_col) == F.col("dropped_from"), "left")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
     text = F.when(F.col("dropped").isNull(), F.col(text_col)).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+        split_once(lines, lambda all_lines: F.array_join(F.transform(kept, lambda i: F.get(all_lines, i)), "\n")))
     columns = [text.alias(c) if c == text_col else F.col(c) for c in docs.columns
                if c not in ("n_lines", "n_dropped_lines")]
     n_lines = F.octet_length(text_col) - F.octet_length(F.replace(F.col(text_col), F.lit("\n"), F.lit(""))) + 1

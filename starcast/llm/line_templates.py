@@ -41,7 +41,7 @@ def place_in_tree(template: Column, leading_tokens: int = LEADING_TOKENS) -> Col
     """
     tokens = F.length(template) - F.length(F.translate(template, " ", "")) + 1
     leaf = F.xxhash64(tokens, F.substring_index(template, " ", leading_tokens))
-    return F.when(template != "", F.struct(leaf.alias("leaf"), F.xxhash64(tokens, template).alias("template")))
+    return F.when(template != "", F.struct(leaf.alias("leaf"), F.xxhash64(template).alias("template")))
 
 
 def split_once(lines: Column, use: Callable[[Column], Column]) -> Column:

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators.categories import category_multi_hot
+from starcast.operators.categories import category_multi_hot, category_pca, fit_category_pca, largest_eigenpairs
 from starcast.plans import reports
 
 
@@ -61,3 +61,26 @@ def test_a_vocabulary_beyond_what_a_driver_decomposes(spark):
     got = category_multi_hot(rows).agg(F.sum(F.element_at("present", 1)), F.sum(F.element_at("present", 2)),
                                        F.count("*")).first()
     assert tuple(got) == (69999 * 35000, 70000 * 70000, 70000)
+
+
+@pytest.mark.parametrize("size,rows", [(600, 3000), (600, 12), (40, 100)])
+def test_eigenpairs_of_a_matrix_that_is_only_multiplied(size, rows):
+    draw = np.random.default_rng(1)
+    cov = np.cov((draw.random((rows, size)) < 0.3 * draw.random(size) ** 8).astype(float), rowvar=False)
+    values, vectors = largest_eigenpairs(lambda x: cov @ x, size, 8, dense_size=10)
+    w, v = np.linalg.eigh(cov)
+    assert np.allclose(values, w[::-1][:8], atol=1e-12)
+    apart = np.diff(w)[::-1][:8] > 1e-6       # equal eigenvalues leave their vectors free
+    near = np.r_[True, apart[:-1]] & apart
+    assert np.allclose(np.abs((vectors * v[:, ::-1][:, :8]).sum(axis=0))[near], 1, atol=1e-9)
+
+
+def test_pca_of_a_vocabulary_beyond_a_full_matrix(spark):
+    n = 70000
+    rows = spark.range(n).selectExpr("id AS line_no", "concat('b', id) AS business_id",
+                                     "concat('c', id, IF(id % 2 = 0, ', even', ''), IF(id % 5 = 0, ', five', '')) AS categories")
+    model = fit_category_pca(rows, k=2)
+    assert np.allclose(model.variances, [0.25, 0.16], atol=1e-4)
+    assert model.total_variance == pytest.approx(0.25 + 0.16 + 1, abs=1e-4)
+    cat1 = category_pca(rows.limit(10), k=2).count()
+    assert cat1 == 10

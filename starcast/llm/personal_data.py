@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from starcast.llm.components import stored
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_ROWS = 20_000  # candidates that the trees are fitted on, at most
 MIN_PRECISION = 0.95
 SEED = 5
 
@@ -121,7 +120,7 @@ def with_features(proposed: DataFrame) -> DataFrame:
         "cue": F.col("before").rlike(CUE).cast("int")})
 
 
-def lowest_threshold(levels: list[tuple[int, float, int]], min_precision: float = MIN_PRECISION) -> float:
+def lowest_threshold(levels: list[tuple[int, float, float]], min_precision: float = MIN_PRECISION) -> float:
     """The lowest chance from which on enough candidates are right; above 1 if there is none.
 
     ``levels`` has (hundredths of chance, right candidates, all candidates), highest first.
@@ -134,31 +133,34 @@ def lowest_threshold(levels: list[tuple[int, float, int]], min_precision: float
     return threshold
 
 
-def select_candidates(proposed: DataFrame, sample_rows: int = SAMPLE_ROWS,
+def select_candidates(proposed: DataFrame, sample_rows: int | None = None,
                       min_precision: float = MIN_PRECISION) -> DataFrame:
     """The candidates that the boosted trees take for personal data.
 
-    ``proposed`` has match, before and in_base (whether an exact rule found it). The
-    trees are fitted on at most ``sample_rows`` different candidates, drawn by hash, so
-    that a very common one counts once; a fifth is held out to find the lowest threshold
-    that keeps ``min_precision``. Without both kinds of examples nothing is selected.
+    ``proposed`` has match, before and in_base (whether an exact rule found it). Every
+    different candidate counts once, however common it is, unless ``sample_rows`` asks for
+    fewer. A fifth, drawn by hash, is held out to find the lowest threshold that keeps
+    ``min_precision``; the trees are fitted on all others. Candidates with equal features
+    are one weighted example. Without both kinds of examples nothing is selected.
     """
     confirmed = F.col("in_base") | ((F.col("assigned") == 1) & (F.col("cue") == 1))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    # the draw comes before the features, which only the drawn candidates need
-    draw = F.xxhash64("match", "before", F.lit(SEED))
     different = (proposed.groupBy("match", "before").agg(F.max("in_base").alias("in_base"))
-                 .withColumn("draw", draw).orderBy("draw", "match", "before").limit(sample_rows))
-    sample = stored(assembler.transform(with_features(different))
-                    .select("features", confirmed.cast("double").alias("label"), "draw"), "span-sample")
-    held_out = F.pmod("draw", F.lit(5)) == 0
-    train = sample.where(~held_out)
+                 .withColumn("draw", F.xxhash64("match", "before", F.lit(SEED))))
+    if sample_rows is not None:
+        different = different.orderBy("draw", "match", "before").limit(sample_rows)
+    counted = (with_features(different)
+               .groupBy(*FEATURES, confirmed.cast("double").alias("label"), (F.pmod("draw", F.lit(5)) == 0).alias("held_out"))
+               .agg(F.count("*").cast("double").alias("weight")))
+    examples = stored(assembler.transform(counted).select("features", "label", "held_out", "weight"), "span-examples")
+    train = examples.where("not held_out")
     if train.select("label").distinct().count() < 2:
         return proposed.limit(0)
-    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=SEED).fit(train)
+    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=SEED, weightCol="weight").fit(train)
     chance = vector_to_array("probability")[1]
-    levels = (trees.transform(sample.where(held_out)).groupBy(F.floor(chance * 100).alias("level"))
-              .agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("level")).collect())
+    levels = (trees.transform(examples.where("held_out")).groupBy(F.floor(chance * 100).alias("level"))
+              .agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n"))
+              .orderBy(F.desc("level")).collect())
     threshold = lowest_threshold([(row["level"], row["right"], row["n"]) for row in levels], min_precision)
     data = assembler.transform(with_features(proposed))
     return trees.transform(data).where(chance >= threshold).select(proposed.columns)

@@ -73,6 +73,16 @@ def test_a_very_common_candidate_leaves_room_for_others(spark):
     assert {r.match for r in found} == {r[0] for r in rows[:300]}
 
 
+def test_rare_examples_count_among_very_many_candidates(spark):
+    # Made-up keys and room numbers; the keys come last in the order of their hashes.
+    draw = F.xxhash64("match", "before", F.lit(SEED))
+    keys = (spark.range(400).select(F.md5(F.col("id").cast("string")).alias("match"), F.lit("token = ").alias("before"))
+            .where(draw > 7 * 10 ** 18))
+    rooms = spark.range(24000).selectExpr("concat('room', id, '-', id % 90) AS match", "'see ' AS before")
+    found = select_candidates(keys.union(rooms).withColumn("in_base", F.lit(False))).collect()
+    assert len(found) > 20 and {r.match for r in found} == {r.match for r in keys.collect()}
+
+
 def test_threshold_passes_over_a_poor_top_level():
     assert lowest_threshold([(99, 0, 1), (90, 60, 60), (50, 0, 30)], 0.95) == 0.9
     assert lowest_threshold([(99, 1, 2)], 0.95) > 1

@@ -43,6 +43,8 @@ APPLIED_SCHEMA = "user_id string, business_id string, stars double, arrived_at t
                  "line_no bigint, drop_id bigint, attempt string"
 QUARANTINE_SCHEMA = "line_no bigint, line string, reason string, drop_id bigint, attempt string"
 
+LINES_PER_FILE = 1_000_000
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -76,7 +78,9 @@ def apply_drops(lines: DataFrame, store: str) -> int:
     known = _known_lines(spark, store, lines.select("drop_id").distinct())
     attempt = "a" + uuid.uuid4().hex
     classified = (classify_lines(lines).join(known, ["drop_id", "line_no"], "left_anti")
-                  .withColumn("attempt", F.lit(attempt)).persist(StorageLevel.MEMORY_AND_DISK))
+                  .withColumn("attempt", F.lit(attempt))
+                  # a drop's lines together: otherwise every task writes a file for every drop
+                  .repartition("drop_id", F.floor(F.col("line_no") / LINES_PER_FILE)).persist(StorageLevel.MEMORY_AND_DISK))
     try:
         (classified.where(F.col("reason").isNull())
          .select("user_id", "business_id", "stars", "arrived_at", "line_no", "drop_id",

@@ -208,3 +208,12 @@ def test_an_empty_store_and_table(spark):
     none = spark.createDataFrame([], schemas.RATINGS)
     assert upsert.compact(none, store := _store()).count() == 0
     assert upsert.current_ratings(none, store).count() == 0
+
+
+def test_a_drop_is_written_by_one_task(spark, tmp_path):
+    # made-up lines
+    lines = spark.range(4000).selectExpr("id % 4 AS drop_id", "timestamp'2022-05-01 00:00:00' AS arrived_at",
+                                         "id AS line_no", "concat('u', id, ',b1,4.0') AS line")
+    store = str(tmp_path / "store")
+    assert upsert.apply_drops(lines.repartition(8), store) == 4
+    assert len(list((tmp_path / "store" / "applied").rglob("*.parquet"))) == 4

@@ -69,8 +69,8 @@ def current_votes(spark: SparkSession, store: str) -> DataFrame:
 
 
 def run_review_votes_stream(spark: SparkSession, landing_dir: str, store: str,
-                            checkpoint: str) -> DataFrame:
-    query = start_review_votes_stream(spark, landing_dir, store, checkpoint)
+                            checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+    query = start_review_votes_stream(spark, landing_dir, store, checkpoint, files_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -194,9 +194,10 @@ def start_exact_daily_counts_stream(spark: SparkSession, landing_dir: str, store
 
 
 def run_exact_daily_counts_stream(spark: SparkSession, landing_dir: str, store: str,
-                                  checkpoint: str, allowance_hours: float = 72.0) -> DataFrame:
+                                  checkpoint: str, allowance_hours: float = 72.0,
+                                  files_per_trigger: int = 1) -> DataFrame:
     query = start_exact_daily_counts_stream(spark, landing_dir, store, checkpoint,
-                                            allowance_hours)
+                                            allowance_hours, files_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

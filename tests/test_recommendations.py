@@ -9,11 +9,13 @@ import datetime as dt
 import itertools
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
 from sql_compare import assert_matches_sql
 
+from starcast.operators import recommend
 from starcast.operators.backtest import yearly_backtest
 from starcast.operators.drift import input_drift
 from starcast.operators.friends import friend_ratings
@@ -37,6 +39,15 @@ def test_matches_sql(spark, request, tables, name):
                        getattr(recommendations, f"{name.upper()}_SQL"), folder)
 
 
+def test_candidates_are_added_up_where_their_user_is(spark, sf01, monkeypatch):
+    """No row for each user and candidate is exchanged, and scores don't depend on the groups."""
+    monkeypatch.setattr(recommend, "GROUP", 7)
+    got = recommend.recommend_businesses(Tables(spark, sf01).ratings)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(user_id#\d+, (business_id|code|group#\d+L?, code)#", plan)
+    assert_matches_sql(got, recommendations.RECOMMEND_BUSINESSES_JOB_SQL, sf01)
+
+
 def test_totals_are_carried_over_partitions(spark):
     draw = random.Random(1)
     rows = [("hot" if i % 3 else f"k{i % 7}" if i % 5 else None, i, draw.choice([1, 2, None])) for i in range(3000)]

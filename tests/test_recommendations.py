@@ -13,6 +13,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from sql_compare import assert_matches_sql
 
 from starcast.operators import recommend
@@ -151,6 +152,19 @@ def test_drift_is_the_largest_gap_between_distributions(spark):
             assert got[name].distance is None
 
 
+def test_drift_reads_each_matrix_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    frames = [spark.range(n).select(*[(F.col("id") * 0).cast("double").alias(c) for c in FEATURE_ORDER]) for n in (40, 30)]
+    assert {r.distance for r in input_drift(*[f.mapInPandas(count, f.schema) for f in frames]).collect()} == {0.0}
+    assert read.value == 70
+
+
 def test_backtest_learns_only_from_the_past(spark, sf01):
     rows = recommendations.history.point_in_time_features(
         Tables(spark, sf01).reviews, Tables(spark, sf01).tips, with_loaded_at=True).where("date < '2015-01-01'")

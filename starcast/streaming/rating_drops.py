@@ -2,11 +2,12 @@
 
 Delivered files land in a folder as Parquet rows (drop_id, arrived_at,
 line_no, line), one file per delivery. The file source picks them up in
-arrival (modification-time) order, one file per micro-batch by default; a
-file that arrives after files with larger drop ids is simply the next
-batch. Each micro-batch goes through ``apply_drops``, the same commit
-protocol as the batch ingest job, so a micro-batch replayed after a
-restart from the checkpoint is skipped or re-applied to the same result.
+arrival (modification-time) order; a file that arrives after files with
+larger drop ids simply comes later. A micro-batch takes all waiting files,
+up to ``FILES_PER_TRIGGER``, as each one has to look up what is committed
+already. It goes through ``apply_drops``, the same commit protocol as the
+batch ingest job, so a micro-batch replayed after a restart from the
+checkpoint is skipped or re-applied to the same result.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.operators.upsert import apply_drops, compact
 from starcast.sources.schemas import RATING_DROPS
 
+FILES_PER_TRIGGER = 1000
+
 
 def start_rating_drops_stream(spark: SparkSession, landing_dir: str, store: str,
-                              checkpoint: str, files_per_trigger: int = 1,
+                              checkpoint: str, files_per_trigger: int = FILES_PER_TRIGGER,
                               available_now: bool = True):
     """Start the stream; with ``available_now`` it stops once the folder is drained."""
     stream = (spark.readStream.schema(RATING_DROPS)

@@ -148,6 +148,16 @@ def test_stream_with_restart_matches_the_batch_job(inputs):
     assert final == _expected()
 
 
+def test_waiting_files_are_applied_together(inputs):
+    ratings, drops = inputs
+    run = tempfile.mkdtemp(prefix="starcast-drop-stream-")
+    _land(ratings.sparkSession, drops, f"{run}/landing", [1, 3, 2])
+    found = run_rating_drops_stream(ratings.sparkSession, f"{run}/landing", ratings, f"{run}/store", f"{run}/ckpt")
+    assert sorted(map(tuple, found.collect())) == _expected()
+    attempts = upsert.committed_attempts(ratings.sparkSession, f"{run}/store").collect()
+    assert len(attempts) == 3 and len({r.attempt for r in attempts}) == 1
+
+
 def test_compacted_snapshots_merge_only_newer_drops(inputs):
     ratings, drops = inputs
     store = _store()

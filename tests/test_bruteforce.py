@@ -5,11 +5,14 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import math
+import random
 import re
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from starcast.operators.similarity import business_pair_similarity
 from starcast.plans import features, reports
 
 
@@ -173,3 +176,20 @@ def test_approximate_reports_stay_within_their_bounds(spark, tables):
     for row in reports.approx_user_activity_quantiles(spark, tables).collect():
         assert row["n_users"] == m
         assert row["value"] == counts[math.ceil(row["q"] * m) - 1]
+
+
+def test_similar_businesses_do_not_depend_on_the_blocks(spark):
+    draw = random.Random(8)
+    rows = [(f"u{draw.randrange(30)}", f"b{draw.randrange(12)}", float(draw.randint(1, 5)), i) for i in range(600)]
+    ratings = spark.createDataFrame(rows, "user_id string, business_id string, stars double, line_no long")
+    small = business_pair_similarity(ratings, business_block=5)
+    # Sums are complete where they are made: no pair is exchanged afterwards.
+    assert small._jdf.queryExecution().optimizedPlan().toString().startswith("MapInArrow")
+    latest = {(u, b): s for u, b, s, _ in rows}
+    found = {(r.b1, r.b2): (r.n_common, r.similarity) for r in small.collect()}
+    names = sorted({b for _, b in latest})
+    for i, one in enumerate(names):
+        for two in names[i + 1:]:
+            x, y = np.array([(s, latest[u, two]) for (u, b), s in latest.items() if b == one and (u, two) in latest]).T
+            assert found.pop((one, two)) == (len(x), pytest.approx(np.corrcoef(x, y)[0, 1]))
+    assert not found

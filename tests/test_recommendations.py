@@ -181,3 +181,9 @@ def test_backtest_learns_only_from_the_past(spark, sf01):
     before = yearly_backtest(rows.where("date < '2013-01-01' and loaded_at < '2013-01-01'"), trees=5).collect()
     assert before[0] == found[0]
     rows.unpersist()
+
+
+def test_pairs_of_businesses_travel_as_numbers(spark, sf001):
+    """Most of what is exchanged are pairs of businesses; their ids would take several times the room."""
+    plan = recommendations.neighbour_predictions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(two#" in plan and "hashpartitioning(b1#" not in plan
